@@ -13,6 +13,8 @@ md5 digest, so train/test assignment does not depend on partitioning.
 
 from __future__ import annotations
 
+import functools
+
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -58,8 +60,9 @@ def murmur3_32(data: bytes, seed: int = HASHING_SEED) -> int:
     return h - (1 << 32) if h & 0x80000000 else h
 
 
+@functools.lru_cache(maxsize=1 << 16)
 def bucket_of(term: str, num_buckets: int) -> int:
-    """HashingTF's bucket of one term."""
+    """HashingTF's bucket of one term; frequent terms are served from a cache."""
     return murmur3_32(term.encode("utf-8")) % num_buckets
 
 
