@@ -13,12 +13,17 @@ md5 digest, so train/test assignment does not depend on partitioning.
 
 from __future__ import annotations
 
-import functools
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Ship this module's code with the UDFs that use it, so executors need not
+# have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 HASHING_SEED = 42
 _C1 = 0xCC9E2D51
 _C2 = 0x1B873593
@@ -60,9 +65,8 @@ def murmur3_32(data: bytes, seed: int = HASHING_SEED) -> int:
     return h - (1 << 32) if h & 0x80000000 else h
 
 
-@functools.lru_cache(maxsize=1 << 16)
 def bucket_of(term: str, num_buckets: int) -> int:
-    """HashingTF's bucket of one term; frequent terms are served from a cache."""
+    """HashingTF's bucket of one term."""
     return murmur3_32(term.encode("utf-8")) % num_buckets
 
 
@@ -71,7 +75,10 @@ def term_bucket(term: Column | str, num_buckets: int) -> Column:
 
     @F.pandas_udf("int")
     def _bucket(terms: pd.Series) -> pd.Series:
-        return terms.map(lambda t: None if t is None else bucket_of(t, num_buckets)).astype("Int32")
+        # Hash each distinct term of the batch once; frequent terms repeat.
+        uniques = pd.unique(terms.dropna())
+        table = {t: bucket_of(t, num_buckets) for t in uniques}
+        return terms.map(table).astype("Int32")
 
     return _bucket(F.col(term) if isinstance(term, str) else term)
 
