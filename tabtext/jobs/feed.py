@@ -267,7 +267,12 @@ def top_toxic_terms(spark: SparkSession, base: str, k: int = 50, min_df_toxic: i
         F.count(F.when(F.col("toxic") == 1, 1)).alias("df_toxic"),
         F.count(F.when(F.col("toxic") == 0, 1)).alias("df_clean"),
     ).where(F.col("df_toxic") >= min_df_toxic)
-    score = F.log((F.col("df_toxic") + 1) / F.lit(n1 + 2.0)) - F.log((F.col("df_clean") + 1) / F.lit(n0 + 2.0))
+    # ln((df1 + 1) / (n1 + 2)) - ln((df0 + 1) / (n0 + 2)) as one log of an exact
+    # integer ratio, so words with equal ratios get exactly equal scores and
+    # the tie is broken by the word.
+    num = ((F.col("df_toxic") + 1) * F.lit(n0 + 2)).cast("double")
+    den = ((F.col("df_clean") + 1) * F.lit(n1 + 2)).cast("double")
+    score = F.log(num / den)
     top = df.withColumn("score", score).orderBy(F.col("score").desc(), F.col("word").asc()).limit(k)
     rank = F.row_number().over(Window.orderBy(F.col("score").desc(), F.col("word").asc()))
     return top.select(rank.cast("int").alias("rank"), "word", "df_toxic", "df_clean", "score")
@@ -284,3 +289,18 @@ def sorted_word_counts(spark: SparkSession, base: str) -> DataFrame:
     from tabtext.operators.ranking import dense_positions
 
     return dense_positions(comment_word_count(spark, base), "word", "position").select("position", "word", "count")
+
+_LETTERS_SQL = "regexp_extract_all(lower(comment_text), '\\p{L}+')"
+
+TOP_TOXIC_TERMS_SQL = f"""
+WITH c AS ({_CURRENT_SQL}),
+d AS (SELECT comment_id, toxic, comment_text FROM c WHERE toxic IN (0, 1) AND comment_text IS NOT NULL),
+n AS (SELECT count(*) FILTER (WHERE toxic = 1) AS n1, count(*) FILTER (WHERE toxic = 0) AS n0 FROM d),
+w AS (SELECT DISTINCT comment_id, toxic, unnest({_LETTERS_SQL}) AS word FROM d),
+f AS (SELECT word, count(*) FILTER (WHERE toxic = 1) AS df_toxic, count(*) FILTER (WHERE toxic = 0) AS df_clean
+      FROM w GROUP BY word HAVING count(*) FILTER (WHERE toxic = 1) >= 5),
+s AS (SELECT word, df_toxic, df_clean, ln(((df_toxic + 1) * (n0 + 2))::DOUBLE / ((df_clean + 1) * (n1 + 2))::DOUBLE) AS score
+      FROM f, n)
+SELECT row_number() OVER (ORDER BY score DESC, word COLLATE "C")::INT AS rank, word, df_toxic, df_clean, score
+FROM s ORDER BY score DESC, word COLLATE "C" LIMIT 50
+"""
