@@ -127,3 +127,59 @@ def mpg_by_cylinders(spark: SparkSession, base: str) -> DataFrame:
         F.avg("weight").alias("avg_weight"),
         F.avg("horsepower").alias("avg_horsepower"),
     )
+
+
+def _regression(spark: SparkSession, base: str):
+    from tabtext.plans.mpg_regression import fit_and_score
+
+    return fit_and_score(mpg_records(spark, base))
+
+
+def mpg_linear_fit(spark: SparkSession, base: str) -> DataFrame:
+    """Intercept and coefficients of mpg on acceleration, displacement, weight."""
+    from tabtext.plans.mpg_regression import FEATURES
+
+    res = _regression(spark, base)
+    terms = [("intercept", res.intercept)] + list(zip(FEATURES, res.coefficients))
+    return spark.createDataFrame(terms, "term string, coefficient double")
+
+
+def mpg_overfit_report(spark: SparkSession, base: str) -> DataFrame:
+    """r2 and rmse of the fuel-economy model on train and test rows."""
+    from tabtext.plans.mpg_regression import fit_quality
+
+    return fit_quality(_regression(spark, base).scored)
+
+
+def regress_mpg(spark: SparkSession, base: str) -> DataFrame:
+    """End to end: parse, impute, profile, correlate, fit, R² on held-out rows."""
+    from tabtext.plans.mpg_regression import fit_quality
+
+    res = _regression(spark, base)
+    # The profile and correlations are part of the workflow's report.
+    res.profile.collect()
+    res.correlations.collect()
+    q = {r["split"]: r for r in fit_quality(res.scored).collect()}
+    train, test = q.get("train"), q.get("test")
+    row = (
+        int(train["rows"]) if train else 0, int(test["rows"]) if test else 0, res.intercept, *res.coefficients,
+        test["r2"] if test else None,
+    )
+    return spark.createDataFrame(
+        [row],
+        "n_train bigint, n_test bigint, intercept double, coef_acceleration double, coef_displacement double, "
+        "coef_weight double, r2_test double",
+    )
+
+MPG_DESCRIBE_SQL = f"WITH r AS ({MPG_RECORDS_SQL})\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column, count({c}) AS count, avg({c}) AS mean, stddev_samp({c}) AS stddev, "
+    f"min({c}) AS min, max({c}) AS max FROM r"
+    for c in src.MPG_COLUMNS
+)
+
+MPG_TARGET_CORRELATIONS_SQL = f"WITH r AS ({MPG_RECORDS_SQL})\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column, CASE WHEN count(*) >= 2 AND var_samp({c}) > 0 AND var_samp(mpg) > 0 THEN "
+    + ("1.0" if c == "mpg" else f"covar_samp({c}, mpg) / sqrt(var_samp({c}) * var_samp(mpg))")
+    + " END AS corr FROM r"
+    for c in src.MPG_COLUMNS
+)
