@@ -77,10 +77,8 @@ def hard_metrics(scored: DataFrame, label: str, prediction: str, groups: list[st
                       "tp", "fn", "tn", "fp")
 
 
-def score_auc(scored: DataFrame, label: str = "label", raw: str = "rawPrediction") -> float | None:
-    """Area under the ROC curve of a score, exact (no binning); None with one class."""
-    classes = scored.agg(F.countDistinct(label).alias("k")).first()["k"]
-    if classes < 2:
-        return None
+def score_auc(scored: DataFrame, label: str = "label", raw: str = "rawPrediction") -> float:
+    """Area under the ROC curve of a score, exact (no binning); both classes
+    must be present."""
     ev = BinaryClassificationEvaluator(labelCol=label, rawPredictionCol=raw, metricName="areaUnderROC", numBins=0)
     return float(ev.evaluate(scored))

@@ -29,10 +29,23 @@ def examples(records: DataFrame, num_buckets: int = 1000, seed: int = 42, train_
     spark = records.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     spread = records.repartition(n, *KEYS)
-    cleaned = tx.clean_text(spread, KEYS).join(spread, KEYS)
+    # Cleaned once: the IDF fit and the cached examples both read it.
+    cleaned = tx.clean_text(spread, KEYS).join(spread, KEYS).persist(StorageLevel.MEMORY_AND_DISK)
     vectors = ml.tfidf_vectors(cleaned, num_buckets)
-    out = feat.keyed_split(vectors, KEYS, seed, train_share)
-    return out.persist(StorageLevel.MEMORY_AND_DISK)
+    out = feat.keyed_split(vectors, KEYS, seed, train_share).persist(StorageLevel.MEMORY_AND_DISK)
+    out.count()
+    cleaned.unpersist()
+    return out
+
+
+def class_counts(ex: DataFrame) -> dict[tuple[str, str], tuple[int, int]]:
+    """``(split, label) -> (rows, positives)`` for every label, in one pass."""
+    aggs = [F.count("*").alias("rows")] + [F.sum(F.col(lab).cast("long")).alias(lab) for lab in LABELS]
+    out = {}
+    for r in ex.groupBy("split").agg(*aggs).collect():
+        for lab in LABELS:
+            out[(r["split"], lab)] = (int(r["rows"]), int(r[lab] or 0))
+    return out
 
 
 def with_target(ex: DataFrame, target: str, include_other_labels: bool = True) -> DataFrame:
@@ -82,22 +95,26 @@ def classify_labels(records: DataFrame) -> DataFrame:
     split and report held-out metrics for all 12 models."""
     spark = records.sparkSession
     ex = examples(records)
-    sizes = {r["split"]: r["n"] for r in ex.groupBy("split").agg(F.count("*").alias("n")).collect()}
+    counts = class_counts(ex)
+    n_train = counts.get(("train", LABELS[0]), (0, 0))[0]
+    n_test = counts.get(("test", LABELS[0]), (0, 0))[0]
     rows = []
     for target in LABELS:
         data = with_target(ex, target)
         train = data.where(F.col("split") == "train")
         test = data.where(F.col("split") == "test")
+        rows_tr, pos_tr = counts.get(("train", target), (0, 0))
+        rows_te, pos_te = counts.get(("test", target), (0, 0))
         for name, fit in (("logistic", ml.fit_logistic), ("tree", ml.fit_tree)):
-            single_class = train.select("label").distinct().count() < 2
-            if single_class:
-                rows.append((target, name, sizes.get("train", 0), sizes.get("test", 0), None, None, None))
+            if pos_tr in (0, rows_tr) or pos_te in (0, rows_te):
+                # One class in training or test rows: no model or no metric.
+                rows.append((target, name, n_train, n_test, None, None, None))
                 continue
             scored = fit(train).transform(test)
             hard = ml.hard_metrics(scored, "label", "prediction").first()
             auc = ml.score_auc(scored, "label", "rawPrediction")
             acc = hard["accuracy"] if hard["auc_hard"] is not None else None
-            rows.append((target, name, sizes.get("train", 0), sizes.get("test", 0), hard["auc_hard"], auc, acc))
+            rows.append((target, name, n_train, n_test, hard["auc_hard"], auc, acc))
     ex.unpersist()
     return spark.createDataFrame(
         rows,

@@ -16,27 +16,31 @@ RECOMMENDED_CONF = {
 }
 
 
+def _configured_root(spark: SparkSession) -> str:
+    """``spark.checkpoint.dir`` as the session sets it; when unset, a folder in
+    the warehouse, which like the checkpoint folder is shared storage."""
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
+        "spark.checkpoint.dir", None
+    )
+    if configured:
+        return configured
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``."""
+    """The shared folder RDD checkpoints go to."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-    if not configured:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    sc.setCheckpointDir(_configured_root(spark))
+    return sc.getCheckpointDir()
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
     """A folder for a job's tables and stream checkpoints, under the shared
     checkpoint folder."""
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
-        "spark.checkpoint.dir", None
-    )
-    root = configured or checkpoint_dir(spark)
-    return f"{root.rstrip('/')}/tabtext/{name}"
+    return f"{_configured_root(spark).rstrip('/')}/tabtext/{name}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
