@@ -50,8 +50,11 @@ def sentences(c: Column | str) -> Column:
 
 def drop_words(tokens: Column, words: list[str]) -> Column:
     """Keep tokens not equal (case-sensitively) to any of ``words``; order kept."""
-    stop = F.array(*[F.lit(w) for w in sorted(set(words))]) if words else F.array().cast("array<string>")
-    return F.filter(tokens, lambda t: ~F.array_contains(stop, t))
+    if not words:
+        return tokens
+    # A literal IN list is planned as a hash-set lookup (InSet).
+    stop = sorted(set(words))
+    return F.filter(tokens, lambda t: ~t.isin(*stop))
 
 
 def strip_tokens(tokens: Column) -> Column:

@@ -70,19 +70,31 @@ def lemma_table(vocabulary: DataFrame, lexicon: DataFrame | None = None) -> Data
 
 
 def clean_text(records: DataFrame, keys: list[str], text: str = "comment", stop_words: list[str] | None = None,
-               lexicon: DataFrame | None = None) -> DataFrame:
+               lexicon: DataFrame | None = None, materialize_tokens: bool = True) -> DataFrame:
     """``keys`` plus ``cleaned``: lemmas of the stripped tokens joined by single
-    spaces; '' when no token remains. Every input record gives one row."""
+    spaces; '' when no token remains. Every input record gives one row.
+
+    Records are tokenised once into ``(keys, position, token)`` rows; a record
+    without tokens keeps one row with a NULL token, so it survives without a
+    join back to the records. Those rows feed both the vocabulary and the
+    re-assembly, so they are checkpointed (``materialize_tokens``) rather than
+    recomputed from the source for each use."""
     staged = with_token_stages(records, text, stop_words).select(*keys, "stripped")
-    rows = explode_positions(staged, keys, "stripped", "token")
-    lemmas = lemma_table(rows, lexicon)
-    rebuilt = (
-        rows.join(lemmas, "token")
+    rows = staged.select(*keys, F.posexplode_outer("stripped").alias("_pos", "token")).select(
+        *keys, (F.col("_pos") + 1).cast("int").alias("position"), "token"
+    )
+    if materialize_tokens:
+        from tabtext.session import materialize
+
+        rows = materialize(rows)
+    lemmas = lemma_table(rows.where(F.col("token").isNotNull()), lexicon)
+    lemma = F.when(F.col("lemma").isNotNull(), F.struct("position", "lemma"))
+    return (
+        rows.join(lemmas, "token", "left")
         .groupBy(*keys)
-        .agg(F.array_sort(F.collect_list(F.struct("position", "lemma"))).alias("_l"))
+        .agg(F.array_sort(F.collect_list(lemma)).alias("_l"))
         .select(*keys, F.array_join(F.transform("_l", lambda s: s["lemma"]), " ").alias("cleaned"))
     )
-    return staged.select(*keys).join(rebuilt, keys, "left").select(*keys, F.coalesce("cleaned", F.lit("")).alias("cleaned"))
 
 
 def word_counts(texts: DataFrame, text: str) -> DataFrame:

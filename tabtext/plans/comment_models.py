@@ -24,11 +24,11 @@ LABELS = src.LABELS
 def examples(records: DataFrame, num_buckets: int = 1000, seed: int = 42, train_share: float = 0.75,
              partitions: int | None = None) -> DataFrame:
     """Records with ``split`` and a TF-IDF vector ``text_features``; persisted.
-    Landed files are read by few tasks, so records are spread over
-    ``partitions`` (default: the shuffle setting) before the text work."""
-    spark = records.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spread = records.repartition(n, *KEYS)
+    Landed files are read by few tasks, so records are spread by key (over
+    ``partitions`` if given) before the text work."""
+    # Without a fixed count, adaptive execution sizes these partitions from
+    # the data, so small inputs train on few partitions and large ones on many.
+    spread = records.repartition(partitions, *KEYS) if partitions else records.repartition(*KEYS)
     # Cleaned once: the IDF fit and the cached examples both read it.
     cleaned = tx.clean_text(spread, KEYS).join(spread, KEYS).persist(StorageLevel.MEMORY_AND_DISK)
     vectors = ml.tfidf_vectors(cleaned, num_buckets)
