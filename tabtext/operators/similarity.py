@@ -10,8 +10,10 @@ first, so copies do not flood the band buckets; their pairs (similarity 1)
 are produced directly from the groups of copies.
 
 With r rows per band and b bands, a pair of similarity s is a candidate with
-probability 1 - (1 - s^r)^b; the defaults (r = 5, b = 25) find pairs at 0.9
-with probability above 1 - 1e-9 while pairs below 0.5 rarely collide.
+probability 1 - (1 - s^r)^b. The defaults (r = 6, b = 20) miss a pair at 0.9
+with probability below 1e-6 and a pair at 0.8 with probability below 0.3%,
+while a pair at 0.5 becomes a candidate 27% of the time and a pair at 0.3
+1.4% of the time; every candidate is then checked exactly.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabtext.session import materialize
+
 
 def _signature(words: str, num_hashes: int):
     return F.transform(
@@ -38,12 +42,14 @@ def jaccard(a: str, b: str):
     return F.size(F.array_intersect(F.col(a), F.col(b))) / F.size(F.array_union(F.col(a), F.col(b)))
 
 
-def similar_pairs(docs: DataFrame, id_col: str, words: str, threshold: float = 0.8, bands: int = 25,
-                  rows: int = 5) -> DataFrame:
+def similar_pairs(docs: DataFrame, id_col: str, words: str, threshold: float = 0.8, bands: int = 20,
+                  rows: int = 6) -> DataFrame:
     """Pairs ``(id_a < id_b, jaccard)`` of documents whose word sets (column
     ``words``, arrays of distinct words) have exact Jaccard >= ``threshold``."""
     sets = docs.select(F.col(id_col).alias("id"), F.array_sort(F.array_distinct(words)).alias("ws"))
-    groups = sets.groupBy("ws").agg(F.collect_list("id").alias("ids"), F.min("id").alias("rep"))
+    # Read four times below (copies, signatures, both sides of the check), so
+    # computed once.
+    groups = materialize(sets.groupBy("ws").agg(F.collect_list("id").alias("ids"), F.min("id").alias("rep")))
     # Copies of one word set: every pair of their ids has similarity 1.
     same = groups.where(F.size("ids") > 1).select(F.explode("ids").alias("a"), "ids").select(
         "a", F.explode("ids").alias("b")

@@ -8,6 +8,8 @@ reads the same cached examples.
 
 from __future__ import annotations
 
+import math
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,16 +24,20 @@ LABELS = src.LABELS
 
 
 def examples(records: DataFrame, num_buckets: int = 1000, seed: int = 42, train_share: float = 0.75,
-             partitions: int | None = None) -> DataFrame:
+             partitions: int | None = None, rows_per_partition: int = 50_000) -> DataFrame:
     """Records with ``split`` and a TF-IDF vector ``text_features``; persisted.
-    Landed files are read by few tasks, so records are spread by key (over
-    ``partitions`` if given) before the text work."""
-    # Without a fixed count, adaptive execution sizes these partitions from
-    # the data, so small inputs train on few partitions and large ones on many.
-    spread = records.repartition(partitions, *KEYS) if partitions else records.repartition(*KEYS)
+
+    Landed files are read by few tasks, so records are spread by key before
+    the text work. The cached examples are then held in about one partition
+    per ``rows_per_partition`` records (or ``partitions``): every optimiser
+    iteration is one pass over them, and each partition costs a task per
+    iteration, so the count follows the data size rather than the cluster's
+    default parallelism."""
+    spread = records.repartition(*KEYS)
     # Cleaned once: the IDF fit and the cached examples both read it.
     cleaned = tx.clean_text(spread, KEYS).join(spread, KEYS).persist(StorageLevel.MEMORY_AND_DISK)
-    vectors = ml.tfidf_vectors(cleaned, num_buckets)
+    n = partitions or max(1, math.ceil(cleaned.count() / rows_per_partition))
+    vectors = ml.tfidf_vectors(cleaned.coalesce(n), num_buckets)
     out = feat.keyed_split(vectors, KEYS, seed, train_share).persist(StorageLevel.MEMORY_AND_DISK)
     out.count()
     cleaned.unpersist()
