@@ -43,18 +43,22 @@ def _stamp(ts: Column, fix_id: Column) -> Column:
     return F.struct(ts.alias("fixed_at"), fix_id.alias("fix_id"))
 
 
+_STAMP_TYPE = "struct<fixed_at:timestamp,fix_id:bigint>"
+
+
+def _base_label_aggs() -> list[Column]:
+    return [F.max_by(F.col(lab), F.when(F.col(lab).isNotNull(), F.col("revision"))).alias(lab) for lab in FEED_LABELS]
+
+
+def _as_state(lab: str) -> Column:
+    return F.struct(F.col(lab).alias("value"), F.lit(None).cast(_STAMP_TYPE).alias("stamp")).alias(lab)
+
+
 def base_label_state(comments: DataFrame) -> DataFrame:
     """Label state from the feed alone: per label, the value of the highest
     revision where it is non-null; no fix stamps."""
-    aggs = []
-    for lab in FEED_LABELS:
-        aggs.append(F.max_by(F.col(lab), F.when(F.col(lab).isNotNull(), F.col("revision"))).alias(lab))
-    state = comments.groupBy("comment_id").agg(*aggs)
-    stamp_type = "struct<fixed_at:timestamp,fix_id:bigint>"
-    return state.select("comment_id", *[
-        F.struct(F.col(lab).alias("value"), F.lit(None).cast(stamp_type).alias("stamp")).alias(lab)
-        for lab in FEED_LABELS
-    ])
+    state = comments.groupBy("comment_id").agg(*_base_label_aggs())
+    return state.select("comment_id", *[_as_state(lab) for lab in FEED_LABELS])
 
 
 def normalised_fixes(fixes: DataFrame) -> DataFrame:
@@ -126,6 +130,18 @@ def fix_rejects(comments: DataFrame, fixes: DataFrame) -> DataFrame:
 
 
 def current_comments(comments: DataFrame, fixes: DataFrame) -> DataFrame:
-    """Per comment: latest revision's page, author and text, and current labels."""
-    latest = latest_revisions(comments).select("comment_id", "page_id", "author", "comment_text")
-    return latest.join(apply_fixes(comments, fixes), "comment_id")
+    """Per comment: latest revision's page, author and text, and current labels.
+
+    One aggregate by comment_id yields both the latest revision's fields and
+    the feed's labels, so the feed is shuffled once; the (much smaller) fixes
+    are then merged in."""
+    per_comment = comments.groupBy("comment_id").agg(
+        F.max_by(F.struct("page_id", "author", "comment_text"), F.col("revision")).alias("_latest"),
+        *_base_label_aggs(),
+    )
+    state = per_comment.select("comment_id", *[_as_state(lab) for lab in FEED_LABELS])
+    ids = per_comment.select("comment_id")
+    valid = classify_fixes(fixes, ids).where(F.col("reason").isNull())
+    labels = current_labels(merge_label_state(state, winning_fixes(valid)))
+    latest = per_comment.select("comment_id", "_latest.page_id", "_latest.author", "_latest.comment_text")
+    return latest.join(labels, "comment_id")
