@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tabtext.operators import features as feat
 from tabtext.operators import models as ml
 from tabtext.operators import text as tx
+from tabtext.operators.relational import spread_if_narrow
 from tabtext.sources import comment_files as src
 
 KEYS = ["file_name", "line_no"]
@@ -33,7 +34,7 @@ def examples(records: DataFrame, num_buckets: int = 1000, seed: int = 42, train_
     iteration is one pass over them, and each partition costs a task per
     iteration, so the count follows the data size rather than the cluster's
     default parallelism."""
-    spread = records.repartition(*KEYS)
+    spread = spread_if_narrow(records, *KEYS)
     # Cleaned once: the IDF fit and the cached examples both read it.
     cleaned = tx.clean_text(spread, KEYS).join(spread, KEYS).persist(StorageLevel.MEMORY_AND_DISK)
     n = partitions or max(1, math.ceil(cleaned.count() / rows_per_partition))
