@@ -9,6 +9,7 @@ reads the same cached examples.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -81,23 +82,33 @@ def overfit_report(records: DataFrame, target: str = "toxic") -> DataFrame:
     return ml.hard_metrics(scored, "label", "prediction", ["split"]).select("split", "rows", "auc_hard", "accuracy")
 
 
-def tree_summary(records: DataFrame) -> DataFrame:
+def _for_each_label(fn, labels: list[str], parallelism: int):
+    """Run ``fn(label)`` for every label, ``parallelism`` at a time. Each fit
+    is a chain of small Spark jobs; submitting several from threads lets the
+    scheduler fill idle executors, as Spark's own tuning estimators do."""
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        return list(pool.map(fn, labels))
+
+
+def tree_summary(records: DataFrame, parallelism: int = len(LABELS)) -> DataFrame:
     """Depth, node count and held-out accuracy of a depth-2 tree per label."""
     spark = records.sparkSession
     ex = examples(records)
-    rows = []
-    for target in LABELS:
+
+    def fit_one(target: str):
         data = with_target(ex, target)
         model = ml.fit_tree(data.where(F.col("split") == "train"))
         m = ml.hard_metrics(model.transform(data.where(F.col("split") == "test")), "label", "prediction").first()
-        rows.append((target, int(model.depth), int(model.numNodes), m["accuracy"], int(m["rows"])))
+        return (target, int(model.depth), int(model.numNodes), m["accuracy"], int(m["rows"]))
+
+    rows = _for_each_label(fit_one, LABELS, parallelism)
     ex.unpersist()
     return spark.createDataFrame(
         rows, "label_name string, depth int, num_nodes int, test_accuracy double, n_test bigint"
     )
 
 
-def classify_labels(records: DataFrame) -> DataFrame:
+def classify_labels(records: DataFrame, parallelism: int = len(LABELS)) -> DataFrame:
     """Fit a logistic model and a depth-2 tree for each label on one shared
     split and report held-out metrics for all 12 models."""
     spark = records.sparkSession
@@ -105,23 +116,23 @@ def classify_labels(records: DataFrame) -> DataFrame:
     counts = class_counts(ex)
     n_train = counts.get(("train", LABELS[0]), (0, 0))[0]
     n_test = counts.get(("test", LABELS[0]), (0, 0))[0]
-    rows = []
-    for target in LABELS:
-        data = with_target(ex, target)
-        train = data.where(F.col("split") == "train")
-        test = data.where(F.col("split") == "test")
+    models = [(target, name) for target in LABELS for name in ("logistic", "tree")]
+    fits = {"logistic": ml.fit_logistic, "tree": ml.fit_tree}
+
+    def fit_one(job: tuple[str, str]):
+        target, name = job
         rows_tr, pos_tr = counts.get(("train", target), (0, 0))
         rows_te, pos_te = counts.get(("test", target), (0, 0))
-        for name, fit in (("logistic", ml.fit_logistic), ("tree", ml.fit_tree)):
-            if pos_tr in (0, rows_tr) or pos_te in (0, rows_te):
-                # One class in training or test rows: no model or no metric.
-                rows.append((target, name, n_train, n_test, None, None, None))
-                continue
-            scored = fit(train).transform(test)
-            hard = ml.hard_metrics(scored, "label", "prediction").first()
-            auc = ml.score_auc(scored, "label", "rawPrediction")
-            acc = hard["accuracy"] if hard["auc_hard"] is not None else None
-            rows.append((target, name, n_train, n_test, hard["auc_hard"], auc, acc))
+        if pos_tr in (0, rows_tr) or pos_te in (0, rows_te):
+            # One class in training or test rows: no model or no metric.
+            return (target, name, n_train, n_test, None, None, None)
+        data = with_target(ex, target)
+        scored = fits[name](data.where(F.col("split") == "train")).transform(data.where(F.col("split") == "test"))
+        hard = ml.hard_metrics(scored, "label", "prediction").first()
+        auc = ml.score_auc(scored, "label", "rawPrediction")
+        return (target, name, n_train, n_test, hard["auc_hard"], auc, hard["accuracy"])
+
+    rows = _for_each_label(fit_one, models, parallelism)
     ex.unpersist()
     return spark.createDataFrame(
         rows,
