@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabtext.sources import movies as mv
-from tabtext.sources.catalog import load_files
+from tabtext.sources.catalog import load_files, table_location
 from tabtext.sources.tables import read_table
 
 DATABASE = "movies"
@@ -166,8 +166,12 @@ def ratings_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Merge loaded ratings into ``movies.ratings_current`` keyed by tconst;
     rebuilding from the same loads gives the same table."""
     current = current_ratings(_load(spark, base, mv.RATINGS))
-    current.write.mode("overwrite").saveAsTable(f"{DATABASE}.ratings_current")
-    return spark.table(f"{DATABASE}.ratings_current")
+    name = f"{DATABASE}.ratings_current"
+    location = table_location(spark, DATABASE, "ratings_current")
+    current.write.mode("overwrite").parquet(location)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{location}'")
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
 
 
 def _titles_with_genres(spark: SparkSession, base: str) -> DataFrame:

@@ -58,17 +58,22 @@ def _bad(raw: Column, type_name: str) -> Column:
     return present & _value(raw, type_name).isNull()
 
 
-def file_status(lines: DataFrame) -> DataFrame:
-    """Per landed file: ``target`` table by folder (NULL for others) and
-    ``accepted`` = line 1 equals that table's header."""
+def _target_and_header() -> tuple[Column, Column]:
     target = F.lit(None).cast("string")
     header = F.lit(None).cast("string")
     for t in MOVIE_TABLES.values():
         target = F.when(F.col("file_name").startswith(t.folder + "/"), t.name).otherwise(target)
         header = F.when(F.col("file_name").startswith(t.folder + "/"), t.header).otherwise(header)
-    first = lines.groupBy("file_name").agg(F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("_h"))
-    return first.select(
-        "file_name", target.alias("target"), F.coalesce(F.col("_h") == header, F.lit(False)).alias("accepted")
+    return target, header
+
+
+def file_status(lines: DataFrame) -> DataFrame:
+    """Per landed file with a line 1: ``target`` table by folder (NULL for
+    others) and ``accepted`` = line 1 equals that table's header. Only line 1
+    of each file is read; the filter reaches the Parquet scan."""
+    target, header = _target_and_header()
+    return lines.where(F.col("line_no") == 1).select(
+        "file_name", target.alias("target"), F.coalesce(F.col("line") == header, F.lit(False)).alias("accepted")
     )
 
 
@@ -89,17 +94,24 @@ def table_rows(lines: DataFrame, table: MovieTable, lineage: bool = True) -> Dat
 
 
 def load_audit(lines: DataFrame) -> DataFrame:
-    """Per landed file: target, accepted, data lines, unparseable numbers."""
-    status = file_status(lines)
+    """Per landed file: target, accepted, data lines, unparseable numbers, in
+    one aggregate over the file's lines."""
     f = split_fields("line", "\t")
     bad = F.lit(0)
     for t in MOVIE_TABLES.values():
         in_t = F.col("file_name").startswith(t.folder + "/")
         n = sum((_bad(field(f, i), t.columns[i][1]).cast("int") for i in t.numeric), F.lit(0))
         bad = F.when(in_t, n).otherwise(bad)
-    counts = data_lines(lines).groupBy("file_name").agg(F.count("*").alias("data_lines"), F.sum(bad).alias("bad"))
-    return status.join(counts, "file_name", "left").select(
-        "file_name", "target", "accepted",
-        F.coalesce("data_lines", F.lit(0)).cast("bigint").alias("data_lines"),
-        F.when(F.col("accepted"), F.coalesce("bad", F.lit(0))).cast("bigint").alias("bad_numbers"),
+    is_data = (F.col("line_no") != 1) & (F.col("line") != "")
+    per_file = lines.groupBy("file_name").agg(
+        F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("line"),
+        F.count(F.when(is_data, 1)).alias("data_lines"),
+        F.sum(F.when(is_data, bad)).alias("bad"),
+    )
+    target, header = _target_and_header()
+    accepted = F.coalesce(F.col("line") == header, F.lit(False))
+    return per_file.select(
+        "file_name", target.alias("target"), accepted.alias("accepted"),
+        F.col("data_lines").cast("bigint").alias("data_lines"),
+        F.when(accepted, F.coalesce("bad", F.lit(0))).cast("bigint").alias("bad_numbers"),
     )
