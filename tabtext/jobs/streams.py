@@ -19,6 +19,27 @@ from tabtext.streaming import feed as sf
 from tabtext.streaming import label_fixes as lf
 
 
+# Reference results of the streams once their input is drained.
+COMMENT_STREAM_INGEST_SQL = "SELECT DISTINCT * FROM comments"
+
+PAGE_HOURLY_STREAM_COUNTS_SQL = """
+SELECT page_id, time_bucket(INTERVAL 1 HOUR, posted_at) AS window_start,
+  time_bucket(INTERVAL 1 HOUR, posted_at) + INTERVAL 1 HOUR AS window_end, count(*) AS comments
+FROM (SELECT DISTINCT comment_id, revision, page_id, posted_at FROM comments WHERE revision = 1)
+GROUP BY 1, 2
+"""
+
+TOXIC_ALERT_STREAM_SQL = f"""
+SELECT comment_id, revision, page_id, received_at, hits::INT AS hits FROM (
+  SELECT comment_id, revision, page_id, received_at,
+    len(list_filter(regexp_extract_all(lower(comment_text), '\\p{{L}}+'),
+                    lambda w: list_contains([{", ".join(f"'{w}'" for w in BLOCKED_WORDS)}], w))) AS hits
+  FROM (SELECT DISTINCT comment_id, revision, page_id, received_at, comment_text FROM comments)
+  WHERE comment_text IS NOT NULL
+) WHERE hits > 0
+"""
+
+
 def _dirs(spark: SparkSession, job: str, base: str) -> tuple[str, str]:
     tag = hashlib.md5(base.rstrip("/").encode("utf-8")).hexdigest()[:12]
     root = work_dir(spark, f"{job}/{tag}")
