@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabtext.functions.blocklist import BLOCKED_WORDS
+from tabtext.functions.stopwords import ENGLISH_STOP_WORDS
 from tabtext.operators import features as feat
 from tabtext.operators import text as tx
 from tabtext.operators.relational import add_row_ids
@@ -61,6 +62,86 @@ FROM u GROUP BY label_name
 """
 
 
+_WS = "\\t\\n\\x{0b}\\x{0c}\\r \\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}"
+_WS_CHARS = "chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(32) || chr(133) || chr(160) || chr(5760) || " + \
+    " || ".join(f"chr({c})" for c in [*range(8192, 8203), 8232, 8233, 8239, 8287, 12288])
+_STOP_LIST = "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in ENGLISH_STOP_WORDS) + "]"
+_PUNCT = "[!-/:-@\\[-`{-~]"
+
+_STAGES_SQL = f"""
+WITH r AS ({COMMENT_LINE_RECORDS_SQL}),
+s1 AS (SELECT file_name, line_no, regexp_extract_all(lower(comment), '[^{_WS}]+') AS tokens FROM r),
+s2 AS (SELECT *, list_filter(tokens, lambda t: NOT list_contains({_STOP_LIST}, t)) AS kept FROM s1),
+s3 AS (SELECT *, list_filter(list_transform(kept, lambda t: regexp_replace(t, '{_PUNCT}', '', 'g')),
+                             lambda t: t <> '') AS stripped FROM s2)
+"""
+
+
+def _exploded_sql(column: str) -> str:
+    return f"""{_STAGES_SQL}
+SELECT file_name, line_no, i::INT AS position, {column}[i] AS token
+FROM (SELECT file_name, line_no, {column}, unnest(range(1, len({column}) + 1)) AS i FROM s3)
+"""
+
+
+COMMENT_TOKENS_SQL = _exploded_sql("tokens")
+REMOVE_STOPWORDS_SQL = _exploded_sql("kept")
+STRIP_PUNCTUATION_SQL = _exploded_sql("stripped")
+
+_RULES_SQL = " UNION ALL ".join(
+    f"SELECT token, left(token, length(token) - {len(a)}) || '{b}' AS cand FROM v WHERE suffix(token, '{a}')"
+    for a, b in [("s", ""), ("ses", "s"), ("ves", "f"), ("xes", "x"), ("zes", "z"), ("ches", "ch"),
+                 ("shes", "sh"), ("men", "man"), ("ies", "y")]
+)
+
+LEMMATIZE_TOKENS_SQL = f"""
+WITH v AS (SELECT DISTINCT token FROM ({STRIP_PUNCTUATION_SQL})),
+c AS (SELECT token, token AS cand FROM v UNION ALL {_RULES_SQL})
+SELECT v.token, coalesce(arg_min(c.cand, (length(c.cand), c.cand)) FILTER (WHERE c.cand IN (SELECT token FROM v)
+  AND c.cand <> ''), v.token) AS lemma
+FROM v JOIN c USING (token) GROUP BY v.token
+"""
+
+CLEAN_COMMENTS_SQL = f"""
+WITH t AS ({STRIP_PUNCTUATION_SQL}), l AS ({LEMMATIZE_TOKENS_SQL}), r AS ({COMMENT_LINE_RECORDS_SQL})
+SELECT r.file_name, r.line_no, coalesce((
+  SELECT string_agg(l.lemma, ' ' ORDER BY t.position) FROM t JOIN l USING (token)
+  WHERE t.file_name = r.file_name AND t.line_no = r.line_no), '') AS cleaned
+FROM r
+"""
+
+COMMENT_SENTENCES_SQL = f"""
+WITH r AS ({COMMENT_LINE_RECORDS_SQL}),
+p AS (SELECT file_name, line_no, list_filter(list_transform(
+        string_split(regexp_replace(lower(comment), '([.!?])[{_WS}]+', '\\1' || chr(1), 'g'), chr(1)),
+        lambda x: trim(x, {_WS_CHARS})), lambda x: x <> '') AS s FROM r)
+SELECT file_name, line_no, i::INT AS sentence_no, s[i] AS sentence
+FROM (SELECT file_name, line_no, s, unnest(range(1, len(s) + 1)) AS i FROM p)
+"""
+
+_RULE_SQL = f"""
+WITH c AS ({CLEAN_COMMENTS_SQL}), r AS ({COMMENT_LINE_RECORDS_SQL}),
+p AS (SELECT r.*, (len(list_filter(CASE WHEN c.cleaned = '' THEN [] ELSE string_split(c.cleaned, ' ') END,
+                    lambda w: list_contains([{", ".join(f"'{w}'" for w in BLOCKED_WORDS)}], w))) > 0)::INT AS prediction
+      FROM r JOIN c USING (file_name, line_no)),
+u AS (""" + " UNION ALL ".join(f"SELECT '{lab}' AS label_name, {lab} AS label, prediction FROM p" for lab in LABELS) + ")"
+
+RULE_CONFUSION_MATRIX_SQL = _RULE_SQL + """
+SELECT label_name, label, prediction, count(*) AS count FROM u GROUP BY ALL
+"""
+
+RULE_ACCURACY_SQL = _RULE_SQL + """
+SELECT label_name, avg((label = prediction)::INT) AS accuracy FROM u GROUP BY label_name
+"""
+
+RULE_ROC_AUC_SQL = _RULE_SQL + """
+SELECT label_name, CASE WHEN count(*) FILTER (WHERE label = 1) > 0 AND count(*) FILTER (WHERE label = 0) > 0 THEN
+  ((count(*) FILTER (WHERE label = 1 AND prediction = 1)) / (count(*) FILTER (WHERE label = 1))
+   + (count(*) FILTER (WHERE label = 0 AND prediction = 0)) / (count(*) FILTER (WHERE label = 0))) / 2 END AS auc
+FROM u GROUP BY label_name
+"""
+
+
 def lines(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "comment_lines")
 
