@@ -45,34 +45,46 @@ def jaccard(a: str, b: str):
 def similar_pairs(docs: DataFrame, id_col: str, words: str, threshold: float = 0.8, bands: int = 20,
                   rows: int = 6) -> DataFrame:
     """Pairs ``(id_a < id_b, jaccard)`` of documents whose word sets (column
-    ``words``, arrays of distinct words) have exact Jaccard >= ``threshold``."""
+    ``words``, arrays of distinct words) have exact Jaccard >= ``threshold``.
+
+    Documents with identical word sets share a representative (the smallest
+    id). Only representatives are hashed and compared; pairs are then
+    expanded to the members of both sides by joins on the representative,
+    so a very common word set is spread over tasks by the skew-join handling
+    of adaptive execution instead of being gathered into one row."""
     sets = docs.select(F.col(id_col).alias("id"), F.array_sort(F.array_distinct(words)).alias("ws"))
-    # Read four times below (copies, signatures, both sides of the check), so
-    # computed once.
-    groups = materialize(sets.groupBy("ws").agg(F.collect_list("id").alias("ids"), F.min("id").alias("rep")))
-    # Copies of one word set: every pair of their ids has similarity 1.
-    same = groups.where(F.size("ids") > 1).select(F.explode("ids").alias("a"), "ids").select(
-        "a", F.explode("ids").alias("b")
-    ).where(F.col("a") < F.col("b")).select("a", "b", F.lit(1.0).alias("jaccard"))
-    reps = groups.select("rep", "ws", "ids").withColumn("sig", _signature("ws", bands * rows))
-    keyed = reps.select("rep", F.posexplode(_bands("sig", bands, rows)).alias("band", "h"))
+    reps = sets.groupBy("ws").agg(F.min("id").alias("rep"))
+    # Read by every step below, so computed once.
+    members = materialize(sets.join(reps, "ws").select("id", "rep", "ws"))
+    reps = members.where(F.col("id") == F.col("rep")).select("rep", "ws")
+
+    # Copies of one word set: every pair of members has similarity 1.
+    a, b = members.alias("a"), members.alias("b")
+    same = a.join(b, F.col("a.rep") == F.col("b.rep")).where(F.col("a.id") < F.col("b.id")).select(
+        F.col("a.id").alias("x"), F.col("b.id").alias("y"), F.lit(1.0).alias("jaccard")
+    )
+
+    keyed = reps.withColumn("sig", _signature("ws", bands * rows)).select(
+        "rep", F.posexplode(_bands("sig", bands, rows)).alias("band", "h")
+    )
     cands = (
-        keyed.alias("x").join(keyed.alias("y"), ["band", "h"])
-        .where(F.col("x.rep") < F.col("y.rep"))
-        .select(F.col("x.rep").alias("ra"), F.col("y.rep").alias("rb"))
+        keyed.alias("p").join(keyed.alias("q"), ["band", "h"])
+        .where(F.col("p.rep") < F.col("q.rep"))
+        .select(F.col("p.rep").alias("ra"), F.col("q.rep").alias("rb"))
         .distinct()
     )
-    ws = reps.select("rep", "ws", "ids")
     scored = (
-        cands.join(ws.select(F.col("rep").alias("ra"), F.col("ws").alias("wa"), F.col("ids").alias("ia")), "ra")
-        .join(ws.select(F.col("rep").alias("rb"), F.col("ws").alias("wb"), F.col("ids").alias("ib")), "rb")
+        cands.join(reps.select(F.col("rep").alias("ra"), F.col("ws").alias("wa")), "ra")
+        .join(reps.select(F.col("rep").alias("rb"), F.col("ws").alias("wb")), "rb")
         .withColumn("jaccard", jaccard("wa", "wb"))
         .where(F.col("jaccard") >= threshold)
+        .select("ra", "rb", "jaccard")
+    )
+    across = (
+        scored.join(members.select(F.col("rep").alias("ra"), F.col("id").alias("x")), "ra")
+        .join(members.select(F.col("rep").alias("rb"), F.col("id").alias("y")), "rb")
+        .select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y"), "jaccard")
     )
-    # Expand representative pairs to every pair of their copies.
-    across = scored.select(F.explode("ia").alias("x"), "ib", "jaccard").select(
-        "x", F.explode("ib").alias("y"), "jaccard"
-    ).select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), "jaccard")
     return same.unionByName(across).select(
-        F.col("a").alias(f"{id_col}_a"), F.col("b").alias(f"{id_col}_b"), F.col("jaccard").cast("double")
+        F.col("x").alias(f"{id_col}_a"), F.col("y").alias(f"{id_col}_b"), F.col("jaccard").cast("double")
     )
