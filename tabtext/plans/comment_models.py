@@ -19,6 +19,7 @@ from tabtext.operators import features as feat
 from tabtext.operators import models as ml
 from tabtext.operators import text as tx
 from tabtext.operators.relational import spread_if_narrow
+from tabtext.session import materialize
 from tabtext.sources import comment_files as src
 
 KEYS = ["file_name", "line_no"]
@@ -67,19 +68,28 @@ def with_target(ex: DataFrame, target: str, include_other_labels: bool = True) -
 
 def toxic_logistic(records: DataFrame, target: str = "toxic") -> DataFrame:
     """Held-out rows scored by an unpenalised logistic model of ``target``."""
-    ex = with_target(examples(records), target)
+    cached = examples(records)
+    ex = with_target(cached, target)
     model = ml.fit_logistic(ex.where(F.col("split") == "train"))
-    return model.transform(ex.where(F.col("split") == "test")).select(
+    scored = model.transform(ex.where(F.col("split") == "test")).select(
         *KEYS, "label", ml.positive_probability().alias("probability"), "prediction"
     )
+    # Written once, so the cached examples can be released before returning.
+    out = materialize(scored)
+    cached.unpersist()
+    return out
 
 
 def overfit_report(records: DataFrame, target: str = "toxic") -> DataFrame:
     """Hard AUC and accuracy of the logistic model on train and on test rows."""
-    ex = with_target(examples(records), target)
+    cached = examples(records)
+    ex = with_target(cached, target)
     model = ml.fit_logistic(ex.where(F.col("split") == "train"))
     scored = model.transform(ex)
-    return ml.hard_metrics(scored, "label", "prediction", ["split"]).select("split", "rows", "auc_hard", "accuracy")
+    report = ml.hard_metrics(scored, "label", "prediction", ["split"]).select("split", "rows", "auc_hard", "accuracy")
+    rows = [tuple(r) for r in report.collect()]
+    cached.unpersist()
+    return records.sparkSession.createDataFrame(rows, "split string, rows bigint, auc_hard double, accuracy double")
 
 
 def _for_each_label(fn, labels: list[str], parallelism: int):
