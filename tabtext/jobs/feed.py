@@ -242,7 +242,7 @@ def comment_length_by_label(spark: SparkSession, base: str) -> DataFrame:
         F.count(F.when(blank, 1)).alias("blank"),
         F.avg(F.char_length(text)).alias("avg_chars"),
         F.max(F.char_length(text)).cast("int").alias("max_chars"),
-        F.avg(F.size(whitespace_tokens(text))).alias("avg_tokens"),
+        F.avg(F.when(text.isNotNull(), F.size(whitespace_tokens(text)))).alias("avg_tokens"),
     )
 
 

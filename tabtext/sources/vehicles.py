@@ -23,7 +23,7 @@ NUMBER_WORDS = {
 
 def _number_word(c):
     mapping = F.create_map(*[x for k, v in NUMBER_WORDS.items() for x in (F.lit(k), F.lit(v))])
-    return F.element_at(mapping, c).cast("int")
+    return F.try_element_at(mapping, c).cast("int")
 
 
 def car_specs_typed(lines: DataFrame) -> DataFrame:
