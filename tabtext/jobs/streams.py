@@ -40,9 +40,14 @@ SELECT comment_id, revision, page_id, received_at, hits::INT AS hits FROM (
 """
 
 
+# Part of every job folder's name: a change of output or state layout gets
+# fresh folders instead of reading ones written in an older layout.
+LAYOUT_VERSION = 2
+
+
 def _dirs(spark: SparkSession, job: str, base: str) -> tuple[str, str]:
     tag = hashlib.md5(base.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    root = work_dir(spark, f"{job}/{tag}")
+    root = work_dir(spark, f"{job}/v{LAYOUT_VERSION}-{tag}")
     return f"{root}/table", f"{root}/checkpoint"
 
 

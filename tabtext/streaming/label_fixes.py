@@ -8,68 +8,102 @@ replaced only by a newer stamp. The merge is order-independent, so batch
 boundaries, out-of-order arrival, repeats and replays all give the same
 table.
 
-Each batch writes a new version of the state, ``epoch=<batch id>``, from the
-previous version; a replayed batch rewrites its own version from the same
-input, so the merge is idempotent. Rejected fixes go to a side table, also
-written per batch.
+The state is split into hash buckets of ``comment_id`` and versioned by
+micro-batch: ``state/epoch=<id>/bucket=<k>``. The base state from the feed is
+written once as epoch -1; afterwards a batch rewrites only the buckets its
+fixes touch, reading each from its latest earlier version. A replayed batch
+rewrites its own version from the same inputs, so the merge is idempotent.
+Rejected fixes go to a side table, written per batch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabtext.operators import feed as fd
 from tabtext.streaming.feed import StreamSource, _run
 
+STATE_BUCKETS = 64
+BASE_EPOCH = -1
 _STATE = "state"
 _REJECTS = "rejects"
 
 
+def state_bucket(comment_id: Column) -> Column:
+    return F.pmod(F.xxhash64(comment_id), F.lit(STATE_BUCKETS)).cast("int")
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _versions(spark: SparkSession, folder: str) -> list[int]:
-    """Completed state versions (those with a _SUCCESS marker)."""
-    fs, root = _fs(spark, folder)
+def _committed(spark: SparkSession, folder: str) -> dict[int, list[str]]:
+    """Committed state versions (with a _SUCCESS marker): epoch -> bucket paths."""
+    fs, root = _fs(spark, f"{folder}/{_STATE}")
     if not fs.exists(root):
-        return []
-    out = []
+        return {}
+    out = {}
     for st in fs.listStatus(root):
         name = st.getPath().getName()
         if name.startswith("epoch=") and fs.exists(st.getPath().suffix("/_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+            buckets = [b.getPath().toString() for b in fs.listStatus(st.getPath()) if b.getPath().getName().startswith("bucket=")]
+            out[int(name.split("=", 1)[1])] = buckets
+    return out
+
+
+def _latest_paths(spark: SparkSession, folder: str, before: int | None = None,
+                  buckets: set[int] | None = None) -> list[str]:
+    """Path of the newest version of each bucket, from epochs before ``before``."""
+    latest: dict[int, tuple[int, str]] = {}
+    for epoch, paths in _committed(spark, folder).items():
+        if before is not None and epoch >= before:
+            continue
+        for path in paths:
+            b = int(path.rstrip("/").rsplit("bucket=", 1)[1])
+            if (buckets is None or b in buckets) and (b not in latest or latest[b][0] < epoch):
+                latest[b] = (epoch, path)
+    return [p for _, p in latest.values()]
+
+
+def _read_state(spark: SparkSession, paths: list[str], schema) -> DataFrame:
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
 
 
-def latest_state(spark: SparkSession, folder: str, before: int | None = None) -> DataFrame | None:
-    done = [v for v in _versions(spark, f"{folder}/{_STATE}") if before is None or v < before]
-    if not done:
-        return None
-    return spark.read.parquet(f"{folder}/{_STATE}/epoch={done[-1]}")
+def _write_state(state: DataFrame, folder: str, epoch: int) -> None:
+    # Each version is a folder of its own, replaced whole; a static overwrite
+    # also leaves the _SUCCESS marker that marks the version as committed.
+    (state.withColumn("bucket", state_bucket(F.col("comment_id")))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("bucket").parquet(f"{folder}/{_STATE}/epoch={epoch}"))
 
 
 def merge_fix_stream(spark: SparkSession, comments: DataFrame, source: StreamSource, folder: str,
                      checkpoint: str) -> DataFrame:
     """Run the fix stream to the end of its input; return the current labels."""
     base = fd.base_label_state(comments)
+    schema = base.schema
+    if not _committed(spark, folder):
+        _write_state(base, folder, BASE_EPOCH)
     ids = comments.select("comment_id").distinct()
 
     def merge_batch(batch: DataFrame, epoch: int) -> None:
-        previous = latest_state(spark, folder, before=epoch)
-        state = previous if previous is not None else base
         classified = fd.classify_fixes(batch, ids)
         rejects = classified.where(F.col("reason").isNotNull()).select("fix_id", "comment_id", "label", "value", "reason")
         rejects.write.mode("overwrite").parquet(f"{folder}/{_REJECTS}/epoch={epoch}")
-        winners = fd.winning_fixes(classified.where(F.col("reason").isNull()))
-        fd.merge_label_state(state, winners).write.mode("overwrite").parquet(f"{folder}/{_STATE}/epoch={epoch}")
+        winners = fd.winning_fixes(classified.where(F.col("reason").isNull())).persist()
+        touched = {r["b"] for r in winners.select(state_bucket(F.col("comment_id")).alias("b")).distinct().collect()}
+        if touched:
+            previous = _read_state(spark, _latest_paths(spark, folder, before=epoch, buckets=touched), schema)
+            _write_state(fd.merge_label_state(previous, winners), folder, epoch)
+        winners.unpersist()
 
     _run(source.read(spark).writeStream.foreachBatch(merge_batch), checkpoint)
-    state = latest_state(spark, folder)
-    return fd.current_labels(state if state is not None else base)
+    return fd.current_labels(_read_state(spark, _latest_paths(spark, folder), schema))
 
 
 def stream_rejects(spark: SparkSession, folder: str) -> DataFrame:
