@@ -15,6 +15,7 @@ def _lines(spark, files):
 
 
 def test_ratings_load_reload_and_upsert(spark):
+    # Made-up landed movie files for the test, with bad numbers and a misfiled crew file.
     files = {
         "title.ratings/r_000.tsv": [H, "tt1\t7.5\t100", "tt2\t6,5\t\\N", "", "tt3\t8.0\t12x"],
         "title.ratings/r_000_reload.tsv": [H, "tt1\t7.6\t150", "tt1\t7.7\t160"],

@@ -15,6 +15,7 @@ FIX_COLS = "fix_id bigint, comment_id bigint, label string, value int, fixed_at
 
 
 def _comments(spark):
+    # Made-up comment revisions for the test.
     rows = [
         (1, 1, 10, "ann", T0, T0, "hello", 0, 0, 0, 0, 0, 0),
         (1, 2, 11, "ann", T0, T0, "hello again", None, 1, None, None, None, None),
@@ -25,6 +26,7 @@ def _comments(spark):
 
 
 def _fixes():
+    # Made-up moderator corrections for the test, invalid ones included.
     t = dt.datetime(2026, 2, 1)
     return [
         (100, 1, " Toxic ", 1, t, "m"),
