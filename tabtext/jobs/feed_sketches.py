@@ -6,16 +6,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabtext.functions.text import letter_words
-from tabtext.jobs.feed import comment_word_count, comments
+from tabtext.jobs.feed import COMMENT_WORD_COUNT_SQL, comment_word_count, comments
 from tabtext.operators import feed as fd
 from tabtext.operators.similarity import similar_pairs
 
 
-def approx_distinct_authors_by_page(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-null authors per page; sketches
-    merge map-side, so a busy page costs one sketch per partition."""
-    return comments(spark, base).groupBy("page_id").agg(
-        F.approx_count_distinct("author", rsd).cast("double").alias("authors_estimate")
+APPROX_DISTINCT_AUTHORS_BY_PAGE_SQL = """
+SELECT page_id, count(DISTINCT author)::DOUBLE AS authors_estimate FROM comments GROUP BY page_id
+"""
+
+APPROX_TOP_WORDS_SQL = f"""
+WITH c AS ({COMMENT_WORD_COUNT_SQL})
+SELECT word, count::DOUBLE AS count_estimate FROM c WHERE count >= 0.005 * (SELECT sum(count) FROM c)
+"""
+
+
+def approx_distinct_authors_by_page(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct non-null authors per page, within 5% for every page.
+
+    A HyperLogLog++ sketch at 1% relative standard deviation is off by more
+    than 5% on some pages with a dozen authors (one register collision is a
+    large share of a small count), so the count is exact, in two stages:
+    ``(page_id, author)`` pairs are first made distinct, combined map-side and
+    spread by both keys so a busy page is not one task, then counted per
+    page. Pages whose rows are all anonymous get 0."""
+    pairs = comments(spark, base).select("page_id", "author")
+    distinct_authors = pairs.where(F.col("author").isNotNull()).distinct()
+    counts = distinct_authors.groupBy("page_id").agg(F.count("*").alias("n"))
+    pages = pairs.select("page_id").distinct()
+    return pages.join(counts, "page_id", "left").select(
+        "page_id", F.coalesce(F.col("n"), F.lit(0)).cast("double").alias("authors_estimate")
     )
 
 
