@@ -78,7 +78,7 @@ def hard_metrics(scored: DataFrame, label: str, prediction: str, groups: list[st
 
 
 def score_auc(scored: DataFrame, label: str = "label", raw: str = "rawPrediction") -> float:
-    """Area under the ROC curve of a score, exact (no binning); both classes
-    must be present."""
+    """Area under the ROC curve of the positive-class score (element 1 of the
+    vector column ``raw``), exact (no binning); both classes must be present."""
     ev = BinaryClassificationEvaluator(labelCol=label, rawPredictionCol=raw, metricName="areaUnderROC", numBins=0)
     return float(ev.evaluate(scored))

@@ -24,6 +24,11 @@ from tabtext.sources import comment_files as src
 
 KEYS = ["file_name", "line_no"]
 LABELS = src.LABELS
+# The positive-class score each model kind is ranked by: a logistic model's
+# margin (its probability saturates to exactly 0 or 1 when unpenalised, which
+# ties rows the margin still orders), and a tree leaf's class probability (a
+# tree's raw prediction is the leaf's class counts, not a score).
+SCORE_COLUMN = {"logistic": "rawPrediction", "tree": "probability"}
 
 
 def examples(records: DataFrame, num_buckets: int = 1000, seed: int = 42, train_share: float = 0.75,
@@ -139,7 +144,7 @@ def classify_labels(records: DataFrame, parallelism: int = len(LABELS)) -> DataF
         data = with_target(ex, target)
         scored = fits[name](data.where(F.col("split") == "train")).transform(data.where(F.col("split") == "test"))
         hard = ml.hard_metrics(scored, "label", "prediction").first()
-        auc = ml.score_auc(scored, "label", "rawPrediction")
+        auc = ml.score_auc(scored, "label", SCORE_COLUMN[name])
         return (target, name, n_train, n_test, hard["auc_hard"], auc, hard["accuracy"])
 
     rows = _for_each_label(fit_one, models, parallelism)
