@@ -40,6 +40,8 @@ def test_classify_learns_planted_markers(spark):
             assert metric is not None and 0.0 <= metric <= 1.0
     assert out[("toxic", "logistic")].auc_score >= 0.95
     assert out[("toxic", "tree")].accuracy >= 0.95
+    # Trees are ranked by leaf probability, so a learned marker ranks well too.
+    assert out[("toxic", "tree")].auc_score >= 0.9
 
 
 def test_tree_summary_bounds(spark):
