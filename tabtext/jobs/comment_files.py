@@ -212,7 +212,8 @@ def idf_weights(spark: SparkSession, base: str, num_buckets: int = feat.DEFAULT_
 
 def _tfidf(spark: SparkSession, base: str, num_buckets: int) -> tuple[DataFrame, DataFrame]:
     records = comment_line_records(spark, base)
-    buckets = feat.term_buckets(tx.clean_text(records, KEYS), KEYS, num_buckets)
+    # Read by the IDF fit and by the weights: hashed once.
+    buckets = materialize(feat.term_buckets(tx.clean_text(records, KEYS), KEYS, num_buckets))
     idf = feat.idf_weights(spark, buckets, records.count(), num_buckets)
     return records, feat.tf_idf(buckets, idf, KEYS)
 
