@@ -41,10 +41,17 @@ def test_staff_json_lines(spark):
         "   ",
         "[1, 2]",
         '{"name": "Ed", "age": "x"} trailing',
+        '{"name": "Fay", "age": 4.1e1, "salary": 4.5e3}',
+        '{"name": "Gus", "age": "41.0", "salary": "4.5e3"}',
+        '{"name": "Hal", "salary": true}',
     ])
     recs = {r.line_no: r for r in staff.staff_records(lines).collect()}
-    assert sorted(recs) == [1, 2, 3]
+    assert sorted(recs) == [1, 2, 3, 8, 9, 10]
     assert (recs[1].age, recs[1].salary, recs[1].gender) == (41, 4500.5, "Female")
+    # An unquoted number in exponent form is a number; as text it is not decimal.
+    assert (recs[8].age, recs[8].salary) == (None, 4500.0)
+    assert (recs[9].age, recs[9].salary) == (None, None)
+    assert recs[10].salary is None
     assert (recs[2].deptid, recs[2].age, recs[2].salary) == ("1300", 40, None)
     assert (recs[3].gender, recs[3].age, recs[3].salary) == (None, 33, 3000.0)
     bad = {r.line_no for r in staff.staff_quarantine(lines).collect()}
