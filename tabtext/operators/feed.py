@@ -116,10 +116,12 @@ def current_labels(state: DataFrame) -> DataFrame:
 
 
 def apply_fixes(comments: DataFrame, fixes: DataFrame) -> DataFrame:
-    """Current labels of every comment after the latest valid fix per label."""
-    ids = comments.select("comment_id")
-    valid = classify_fixes(fixes, ids).where(F.col("reason").isNull())
-    return current_labels(merge_label_state(base_label_state(comments), winning_fixes(valid)))
+    """Current labels of every comment after the latest valid fix per label.
+    The known comment ids come from the per-comment state, so the feed is
+    aggregated once."""
+    state = base_label_state(comments)
+    valid = classify_fixes(fixes, state.select("comment_id")).where(F.col("reason").isNull())
+    return current_labels(merge_label_state(state, winning_fixes(valid)))
 
 
 def fix_rejects(comments: DataFrame, fixes: DataFrame) -> DataFrame:
