@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tabtext.functions.text import letter_words, whitespace_tokens
 from tabtext.operators import feed as fd
 from tabtext.operators.text import word_counts
+from tabtext.session import materialize
 from tabtext.sources.tables import read_table
 
 LABELS = fd.FEED_LABELS
@@ -259,10 +260,13 @@ def top_toxic_terms(spark: SparkSession, base: str, k: int = 50, min_df_toxic: i
     """Words most typical of toxic comments by smoothed log-odds of document
     frequency; the top ``k`` words is the report, so the limit is the feature."""
     docs = _current(spark, base).where(F.col("toxic").isin(0, 1) & F.col("comment_text").isNotNull())
+    # Each document's distinct words, computed once for the class sizes and
+    # the word frequencies.
+    docs = materialize(docs.select("toxic", F.array_distinct(letter_words("comment_text")).alias("words")))
     sizes = docs.agg(F.count(F.when(F.col("toxic") == 1, 1)).alias("n1"),
                      F.count(F.when(F.col("toxic") == 0, 1)).alias("n0")).first()
     n1, n0 = int(sizes["n1"]), int(sizes["n0"])
-    words = docs.select("toxic", F.explode(F.array_distinct(letter_words("comment_text"))).alias("word"))
+    words = docs.select("toxic", F.explode("words").alias("word"))
     df = words.groupBy("word").agg(
         F.count(F.when(F.col("toxic") == 1, 1)).alias("df_toxic"),
         F.count(F.when(F.col("toxic") == 0, 1)).alias("df_clean"),

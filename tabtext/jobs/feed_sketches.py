@@ -9,6 +9,7 @@ from tabtext.functions.text import letter_words
 from tabtext.jobs.feed import COMMENT_WORD_COUNT_SQL, comment_word_count, comments
 from tabtext.operators import feed as fd
 from tabtext.operators.similarity import similar_pairs
+from tabtext.session import materialize
 
 
 APPROX_DISTINCT_AUTHORS_BY_PAGE_SQL = """
@@ -54,7 +55,8 @@ def approx_comment_length_quantiles(spark: SparkSession, base: str, accuracy: in
 def approx_top_words(spark: SparkSession, base: str, support: float = 0.005) -> DataFrame:
     """Tokens making up at least ``support`` of all tokens. Counts come from a
     combining word count, so the estimate is exact; the total is one scalar."""
-    counts = comment_word_count(spark, base)
+    # Counted once: the total and the filter both read it.
+    counts = materialize(comment_word_count(spark, base))
     total = counts.agg(F.sum("count").alias("t")).first()["t"] or 0
     return counts.where(F.col("count") >= F.lit(support * total)).select(
         "word", F.col("count").cast("double").alias("count_estimate")
