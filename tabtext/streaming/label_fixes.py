@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabtext.operators import feed as fd
+from tabtext.session import materialize
 from tabtext.streaming.feed import StreamSource, _run
 
 STATE_BUCKETS = 64
@@ -89,7 +90,8 @@ def merge_fix_stream(spark: SparkSession, comments: DataFrame, source: StreamSou
     schema = base.schema
     if not _committed(spark, folder):
         _write_state(base, folder, BASE_EPOCH)
-    ids = comments.select("comment_id").distinct()
+    # Known comment ids, computed once rather than from the feed per batch.
+    ids = materialize(comments.select("comment_id").distinct())
 
     def merge_batch(batch: DataFrame, epoch: int) -> None:
         classified = fd.classify_fixes(batch, ids)
