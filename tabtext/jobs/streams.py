@@ -51,7 +51,7 @@ def _dirs(spark: SparkSession, job: str, base: str) -> tuple[str, str]:
     return f"{root}/table", f"{root}/checkpoint"
 
 
-def _comment_source(base: str, max_files: int = 1) -> sf.StreamSource:
+def _comment_source(base: str, max_files: int = 64) -> sf.StreamSource:
     return sf.StreamSource(base, sf.COMMENT_SCHEMA, "comments.parquet", max_files)
 
 

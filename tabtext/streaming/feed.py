@@ -54,7 +54,8 @@ class StreamSource:
     folder: str
     schema: T.StructType
     glob: str | None = None
-    max_files: int = 1
+    # Files per micro-batch: results do not depend on it, only batch sizes do.
+    max_files: int = 64
 
     def read(self, spark: SparkSession) -> DataFrame:
         reader = spark.readStream.schema(self.schema).option("maxFilesPerTrigger", self.max_files)
