@@ -65,7 +65,7 @@ def approx_top_words(spark: SparkSession, base: str, support: float = 0.005) ->
 
 def near_duplicate_comments(spark: SparkSession, base: str, threshold: float = 0.8, min_words: int = 3) -> DataFrame:
     """Pairs of comments whose latest texts' word sets have Jaccard >= threshold."""
-    latest = fd.latest_revisions(comments(spark, base)).select(
+    latest = fd.latest_values(comments(spark, base), ["comment_text"]).select(
         "comment_id", F.array_distinct(letter_words("comment_text")).alias("words")
     ).where(F.size("words") >= min_words)
     return similar_pairs(latest, "comment_id", "words", threshold)

@@ -39,6 +39,16 @@ def latest_revisions(comments: DataFrame) -> DataFrame:
     )
 
 
+def latest_values(comments: DataFrame, columns: list[str]) -> DataFrame:
+    """``comment_id`` and the given columns of each comment's highest
+    revision; only those columns cross the shuffle."""
+    return (
+        comments.groupBy("comment_id")
+        .agg(F.max_by(F.struct(*columns), F.col("revision")).alias("_r"))
+        .select("comment_id", *[F.col(f"_r.{c}").alias(c) for c in columns])
+    )
+
+
 def _stamp(ts: Column, fix_id: Column) -> Column:
     return F.struct(ts.alias("fixed_at"), fix_id.alias("fix_id"))
 
