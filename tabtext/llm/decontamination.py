@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabtext.llm.membership import bit_map, may_hold
 from tabtext.llm.storage import run_folder, saved
 from tabtext.llm.words import per_word, rolling_hash, slices, split_words
 from tabtext.sources.tables import read_table
@@ -29,9 +30,6 @@ UNITS = frozenset("""mm cm m km inch inches foot feet yard yards mile miles mg g
     ml l liter liters litre litres gallon gallons second seconds minute minutes hour hours day days week weeks month months
     year years dollar dollars cent cents euro euros usd eur degree degrees percent mph kmh""".split())
 
-#: Bits of the map of benchmark windows that tasks look windows up in first: 2 MB, whatever the benchmark's size.
-MAP_BITS = 24
-
 _NUMBER = re.compile(r"[+-]?[\d.,:/]*\d[\d.,:/]*%?")
 _EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 _LITERAL, _NUM, _UNIT, _NAME, _NOTHING = range(5)
@@ -56,7 +54,7 @@ def _classify(word: str) -> tuple[int, int, bool]:
 
 
 def _windows(lookup: np.ndarray | None):
-    """Template windows of each text; with ``lookup``, only those whose bit is set there."""
+    """Template windows of each text; with ``lookup``, only those that may be in it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo: dict = {}
@@ -79,8 +77,7 @@ def _windows(lookup: np.ndarray | None):
             literal = np.concatenate([[0], np.cumsum(kind == _LITERAL)])
             keep = (owner[at] == owner[at + WINDOW - 1]) & (literal[at + WINDOW] > literal[at])
             if lookup is not None:
-                bit = hashes >> np.uint64(64 - MAP_BITS)
-                keep &= (lookup[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
+                keep &= may_hold(lookup, hashes)
             at = at[keep]
             around = at[:, None] + np.arange(WINDOW)
             slots = np.where(kind[around] == _LITERAL, np.uint64(0), value[around]).view(np.int64)
@@ -105,16 +102,6 @@ def _items(benchmark: DataFrame) -> DataFrame:
         F.col("key").alias("item_id"), "window", F.col("position").alias("item_position"), F.col("slots").alias("item_slots"), "of")
 
 
-def _window_map(items: DataFrame) -> np.ndarray:
-    bit = F.shiftrightunsigned("window", 64 - MAP_BITS)
-    # At most 2 ** (MAP_BITS - 6) rows.
-    rows = items.groupBy(F.shiftright(bit, 6).alias("at")).agg(F.expr(f"bit_or(shiftleft(1L, cast(shiftrightunsigned(window, {64 - MAP_BITS}) & 63 as int)))").alias("bits"))
-    out = np.zeros(1 << (MAP_BITS - 6), np.int64)
-    for at, bits in rows.collect():
-        out[at] = bits
-    return out.view(np.uint64)
-
-
 def contaminated_texts(docs: DataFrame, benchmark: DataFrame, share: float = 0.8) -> DataFrame:
     """Texts that hold at least ``share`` of the template windows of a benchmark item.
 
@@ -125,7 +112,7 @@ def contaminated_texts(docs: DataFrame, benchmark: DataFrame, share: float = 0.8
     """
     items = saved(_items(benchmark), run_folder(docs.sparkSession, "decontamination"), "items")
     texts = docs.where("text is not null").select(F.xxhash64("text").alias("key"), "text")
-    found = texts.mapInArrow(_windows(_window_map(items)), _ROW).join(items, "window").dropDuplicates(["key", "position", "item_id"])
+    found = texts.mapInArrow(_windows(bit_map(items, "window")), _ROW).join(items, "window").dropDuplicates(["key", "position", "item_id"])
     pairs = F.array_distinct(F.flatten(F.collect_list(F.arrays_zip("item_slots", "slots"))))
     runs = found.groupBy("key", "item_id", "of", (F.col("position") - F.col("item_position")).alias("shift")).agg(
         F.collect_set("item_position").alias("positions"), pairs.alias("pairs"))

@@ -31,7 +31,7 @@ def create_file(folder: str, name: str):
     """Open a new file for writing; returns the stream and the file's address."""
     system, path = fs.FileSystem.from_uri(folder)
     system.create_dir(path, recursive=True)
-    return system.open_output_stream(f"{path}/{name}"), f"{folder}/{name}"
+    return system.open_output_stream(f"{path}/{name}", compression=None), f"{folder}/{name}"
 
 
 def open_file(address: str):

@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabtext.llm.storage import create_file, open_file, run_folder, saved
-from tabtext.llm.words import MEMO_WORDS, from_lists, slices
+from tabtext.llm.words import slices
 from tabtext.sources.tables import read_table
 
 LANES = 2048
@@ -40,6 +41,9 @@ BLOCK_IDS = 1 << 20
 #: Frequencies of a table add up to 2 ** SCALE.
 SCALE = 18
 
+#: Distinct words that a worker remembers before it starts afresh.
+KNOWN_WORDS = 1_200_000
+
 #: Id appended to every document.
 END_ID = 2
 
@@ -71,7 +75,7 @@ class Tokenizer:
 
     def _learn(self, words: list[str]) -> None:
         """Encode new words in one go, with the special token between them."""
-        if len(self.memo) > MEMO_WORDS:
+        if len(self.memo) > KNOWN_WORDS:
             self.memo.clear()
         new = [w for w in words if w not in self.memo]
         for w in [w for w in new if self.mark in w or not w]:
@@ -107,6 +111,12 @@ class Tokenizer:
         return [np.frombuffer(self.whole(texts[i].as_py()), np.uint16) if odd[i] else flat[bounds[i] : bounds[i + 1]] for i in range(len(texts))]
 
 
+@lru_cache(maxsize=1)
+def load_tokenizer(path: str) -> Tokenizer:
+    """A worker process loads a vocabulary once and keeps the words it has learned for its later tasks."""
+    return Tokenizer(path)
+
+
 class Table(NamedTuple):
     """Frequency and first slot of each id; ``ids`` gives the id of each of the 2 ** SCALE slots."""
 
@@ -188,7 +198,7 @@ def decode_block(data: bytes, table: Table, mark: int | None = None) -> np.ndarr
 
 def _encoded(tokenizer: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = Tokenizer(tokenizer)
+        coder = load_tokenizer(tokenizer)
         for part in slices(batches):
             ids = coder.encode(part.column("text"))
             end = np.array([END_ID], np.uint16).tobytes()
