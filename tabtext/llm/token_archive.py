@@ -14,6 +14,7 @@ manifest lists every block with its place and the documents it holds.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -50,6 +51,13 @@ END_ID = 2
 # White space as the vocabulary's split pattern has it.
 _WHITE = "\t\n\x0b\x0c\r \x85\xa0  -     　"
 
+# A word of letters and the signs that end it; an apostrophe may belong to either.
+_LETTERS_SIGNS = re.compile(r"( ?([^\W\d_]+))([^\w\s']*)")
+
+# Byte-level vocabularies spell printable bytes as themselves and the others as the letters from 256 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_LETTERS = {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+
 
 class Tokenizer:
     """Encodes texts with a byte-level BPE vocabulary, each distinct word once.
@@ -73,11 +81,29 @@ class Tokenizer:
     def whole(self, text: str) -> bytes:
         return np.array(self.plain.encode(text, add_special_tokens=False).ids, np.uint16).tobytes()
 
+    def _part(self, part: str) -> bytes:
+        """Ids of a part that the split pattern leaves whole."""
+        known = self.memo.get(part)
+        if known is None:
+            spelled = part.encode("utf-8", "surrogatepass").decode("latin-1").translate(_BYTE_LETTERS)
+            known = self.memo[part] = np.array([x.id for x in self.plain.model.tokenize(spelled)], np.uint16).tobytes()
+        return known
+
     def _learn(self, words: list[str]) -> None:
-        """Encode new words in one go, with the special token between them."""
+        """Encode new words: letters and the signs after them apart, others in one
+        go with the special token between them."""
         if len(self.memo) > KNOWN_WORDS:
             self.memo.clear()
-        new = [w for w in words if w not in self.memo]
+        new = []
+        for w in words:
+            if w in self.memo:
+                continue
+            plain = _LETTERS_SIGNS.fullmatch(w)
+            if plain and plain[2].isalpha():
+                ids = self._part(plain[1])
+                self.memo[w] = ids + self._part(plain[3]) if plain[3] else ids
+            else:
+                new.append(w)
         for w in [w for w in new if self.mark in w or not w]:
             self.memo[w] = self.whole(w)
         new = [w for w in new if w not in self.memo]
@@ -312,7 +338,8 @@ def read_archive(manifest: DataFrame, table: Table) -> DataFrame:
         "part", F.coalesce(F.sum("all").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"))
     earlier = F.sum("ids").over(Window.partitionBy("part").orderBy("place")) - F.col("ids")
     blocks = manifest.withColumn("earlier", earlier).join(parts, "part").withColumn("start", F.col("before") + F.col("earlier"))
-    dealt = blocks.select("file", "at", "size", "start", "doc_ids", "lengths").repartition("file", "at")
+    dealt = blocks.select("file", "at", "size", "start", "doc_ids", "lengths").repartition(
+        int(manifest.sparkSession.conf.get("spark.sql.shuffle.partitions")), "file", "at")
     return dealt.mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
