@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tabtext.functions.blocklist import BLOCKED_WORDS
 from tabtext.session import work_dir
@@ -42,7 +43,7 @@ SELECT comment_id, revision, page_id, received_at, hits::INT AS hits FROM (
 
 # Part of every job folder's name: a change of output or state layout gets
 # fresh folders instead of reading ones written in an older layout.
-LAYOUT_VERSION = 2
+LAYOUT_VERSION = 3
 
 
 def _dirs(spark: SparkSession, job: str, base: str) -> tuple[str, str]:
@@ -51,8 +52,14 @@ def _dirs(spark: SparkSession, job: str, base: str) -> tuple[str, str]:
     return f"{root}/table", f"{root}/checkpoint"
 
 
-def _comment_source(base: str, max_files: int = 64) -> sf.StreamSource:
-    return sf.StreamSource(base, sf.COMMENT_SCHEMA, "comments.parquet", max_files)
+def table_source(base: str, name: str, schema: StructType, max_files: int = 64) -> sf.StreamSource:
+    """Table ``name`` as a stream. A pattern path takes both forms a table has: one
+    file, or a folder of part files."""
+    return sf.StreamSource(f"{base.rstrip('/')}/{name}.parque[t]", schema, max_files=max_files)
+
+
+def _comment_source(base: str) -> sf.StreamSource:
+    return table_source(base, "comments", sf.COMMENT_SCHEMA)
 
 
 def comment_stream_ingest(spark: SparkSession, base: str) -> DataFrame:
@@ -82,5 +89,5 @@ def toxic_alert_stream(spark: SparkSession, base: str, block_list: list[str] | N
 def label_fix_stream_merge(spark: SparkSession, base: str) -> DataFrame:
     """Current labels after merging the streamed fixes batch by batch."""
     folder, ckpt = _dirs(spark, "label_fix_stream_merge", base)
-    source = sf.StreamSource(base, sf.FIX_SCHEMA, "label_fixes.parquet")
+    source = table_source(base, "label_fixes", sf.FIX_SCHEMA)
     return lf.merge_fix_stream(spark, read_table(spark, base, "comments"), source, folder, ckpt)

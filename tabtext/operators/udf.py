@@ -43,12 +43,11 @@ def keep_where(df: DataFrame, predicate: Callable[..., bool], *cols: str) -> Dat
 def flat_map_records(df: DataFrame, fn: Callable[[dict], Iterable[tuple]], schema: StructType | str) -> DataFrame:
     """Records produced by ``fn(record)`` (a dict of the row), zero or more each."""
 
+    names = (schema if isinstance(schema, StructType) else StructType.fromDDL(schema)).fieldNames()
+
     def _run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [out for rec in batch.to_dict("records") for out in fn(rec)]
-            names = schema.fieldNames() if isinstance(schema, StructType) else [
-                part.strip().split(" ")[0] for part in schema.split(",")
-            ]
             yield pd.DataFrame.from_records(rows, columns=names)
 
     return df.mapInPandas(_run, schema)

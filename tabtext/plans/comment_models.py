@@ -138,9 +138,13 @@ def classify_labels(records: DataFrame, parallelism: int = len(LABELS)) -> DataF
         target, name = job
         rows_tr, pos_tr = counts.get(("train", target), (0, 0))
         rows_te, pos_te = counts.get(("test", target), (0, 0))
-        if pos_tr in (0, rows_tr) or pos_te in (0, rows_te):
-            # One class in training or test rows: no model or no metric.
+        if not rows_tr or pos_te in (0, rows_te):
+            # No model, or one class in the test rows: no metric.
             return (target, name, n_train, n_test, None, None, None)
+        if pos_tr in (0, rows_tr):
+            # One class in the training rows: it is predicted for every row, which ranks none above another.
+            right = pos_te if pos_tr else rows_te - pos_te
+            return (target, name, n_train, n_test, 0.5, 0.5, right / rows_te)
         data = with_target(ex, target)
         scored = fits[name](data.where(F.col("split") == "train")).transform(data.where(F.col("split") == "test"))
         hard = ml.hard_metrics(scored, "label", "prediction").first()

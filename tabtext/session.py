@@ -13,6 +13,9 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Keeps the state of streaming deduplication on disk rather than in memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # Remove checkpoint files once the DataFrames that wrote them are gone.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

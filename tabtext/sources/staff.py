@@ -14,24 +14,24 @@ from pyspark.sql import types as T
 from tabtext.functions.parse import is_decimal_text, is_integer_text
 
 STAFF_FIELDS = ["name", "gender", "deptid", "age", "salary"]
-_CORRUPT = "_corrupt_record"
-_SCHEMA = T.StructType(
-    [T.StructField(n, T.StringType()) for n in STAFF_FIELDS] + [T.StructField(_CORRUPT, T.StringType())]
-)
+_SCHEMA = T.ArrayType(T.StructType([T.StructField(n, T.StringType()) for n in STAFF_FIELDS]))
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _BLANK = r"^\p{IsWhite_Space}*$"
 _TRIM = r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+\z"
 
 
 def _parsed(lines: DataFrame) -> DataFrame:
     body = F.regexp_replace("line", _TRIM, "")
+    # The parser ignores what follows a first value; inside an array that is an error or a second element.
+    listed = F.from_json(F.concat(F.lit("["), "_body", F.lit("]")), _SCHEMA, _STRICT)
     return (
         lines.where(~F.col("line").rlike(_BLANK))
         .withColumn("_body", body)
-        .withColumn("_obj", F.from_json("_body", _SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}))
+        .withColumn("_list", listed)
+        .withColumn("_obj", F.get("_list", F.lit(0)))
         .withColumn(
             "_valid",
-            F.col("_obj").isNotNull()
-            & F.col(f"_obj.{_CORRUPT}").isNull()
+            F.coalesce((F.size("_list") == 1) & F.col("_obj").isNotNull(), F.lit(False))
             & F.col("_body").startswith("{")
             & F.col("_body").endswith("}"),
         )

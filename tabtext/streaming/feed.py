@@ -6,10 +6,10 @@ Every query keeps its progress and operator state in a checkpoint folder, so
 a stopped job restarted on the same checkpoint resumes where it stopped
 without losing or repeating rows.
 
-Re-deliveries are identical rows, and the feed arrives in ``received_at``
-order, so duplicates are dropped by streaming deduplication under a
-watermark on ``received_at``: state for a key is kept until the watermark
-passes its arrival time, which bounds state without dropping genuine rows.
+Re-deliveries are identical rows and may come at any time after the first, so
+each ``(comment_id, revision)`` stays in the state of the deduplication and no
+late row is lost. That state grows with the feed; the RocksDB state store, one
+of the recommended settings, keeps it on disk.
 """
 
 from __future__ import annotations
@@ -43,13 +43,11 @@ FIX_SCHEMA = T.StructType([
     T.StructField("moderator", T.StringType()),
 ])
 
-# How long a re-delivery may trail its first delivery, in arrival time.
-REDELIVERY_WINDOW = "1 day"
-
 
 @dataclass
 class StreamSource:
-    """A landing folder of Parquet files; ``glob`` limits which files count."""
+    """A landing folder of Parquet files, or a pattern for one or for single
+    files; ``glob`` limits which file names count."""
 
     folder: str
     schema: T.StructType
@@ -76,9 +74,7 @@ def _run(writer, checkpoint: str) -> dict | None:
 
 def unique_revisions(stream: DataFrame) -> DataFrame:
     """Each ``(comment_id, revision)`` once across micro-batches and restarts."""
-    return stream.withWatermark("received_at", REDELIVERY_WINDOW).dropDuplicates(
-        ["comment_id", "revision", "received_at"]
-    )
+    return stream.dropDuplicates(["comment_id", "revision"])
 
 
 def ingest_comments(spark: SparkSession, source: StreamSource, table_dir: str, checkpoint: str) -> DataFrame:
@@ -151,11 +147,12 @@ def blocked_word_alerts(spark: SparkSession, source: StreamSource, sink_dir: str
     blocked = F.array(*[F.lit(w.lower()) for w in block_list])
     hits = F.size(F.filter(letter_words("comment_text"), lambda w: F.array_contains(blocked, w)))
     alerts = (
-        unique_revisions(source.read(spark))
+        source.read(spark)
         .where(F.col("comment_text").isNotNull())
         .select("comment_id", "revision", "page_id", "received_at", hits.cast("int").alias("hits"))
         .where(F.col("hits") > 0)
     )
+    alerts = unique_revisions(alerts)  # after the filter, so that only alerts are kept as state
     _run(alerts.writeStream.format("parquet").option("path", sink_dir).outputMode("append"), checkpoint)
     return spark.read.schema("comment_id bigint, revision int, page_id bigint, received_at timestamp, hits int").parquet(
         sink_dir

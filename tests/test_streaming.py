@@ -148,3 +148,18 @@ def test_label_fix_stream_resumes_and_matches_batch(spark, scratch_dir):
     assert _set(got) == _set(batch)
     rejects = {r.fix_id: r.reason for r in lf.stream_rejects(spark, folder).collect()}
     assert rejects == {4: "unknown_label", 5: "bad_value", 6: "unknown_comment"}
+
+
+def test_table_folder_with_files_in_any_order(spark, scratch_dir):
+    """A table stored as part files, the latest rows first, one file per batch."""
+    from tabtext.jobs.streams import table_source
+
+    rows = _comment_rows()
+    parts = [rows[i::4] + rows[:2] for i in range(4)]
+    parts[0], parts[1] = rows[-6:], rows[:6]  # later batches hold rows that arrived long before
+    for i, part in enumerate(parts):
+        _write(f"{scratch_dir}/comments.parquet", f"part-{i}.parquet", part, COMMENT_ARROW)
+    source = table_source(scratch_dir, "comments", sf.COMMENT_SCHEMA, max_files=1)
+    table = sf.ingest_comments(spark, source, f"{scratch_dir}/table", f"{scratch_dir}/checkpoint")
+    wanted = {(r["comment_id"], r["revision"]) for part in parts for r in part}
+    assert sorted((r.comment_id, r.revision) for r in table.collect()) == sorted(wanted)
