@@ -183,7 +183,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, coverage: float
     distinct = rows.where("copy = 1")
     share = min(1.0, SAMPLE_VECTORS / max(distinct.count(), 1))
     drawn = distinct.where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < int(share * 1_000_000)).orderBy("vec_id").select("embedding").collect()
-    sample = np.array([r.embedding for r in drawn], np.float64).reshape(len(drawn), -1)
+    sample = np.array([r.embedding for r in drawn], np.float64).reshape(len(drawn), width)
     router = fit_router(sample if len(drawn) else np.ones((1, max(width, 1))))
     schema = "vec_id long, embedding array<float>, part long"
     filed, row_blocks = _in_blocks(rows.select("vec_id", F.col("embedding").cast("array<float>")).mapInArrow(_routed(router, None), schema), "row_block")
