@@ -185,7 +185,8 @@ def read_warc(manifest: DataFrame) -> DataFrame:
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
 
-    return manifest.repartition("file").mapInArrow(
+    parts = int(manifest.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return manifest.repartition(parts, "file").mapInArrow(
         run, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
 
 
