@@ -1,87 +1,11 @@
-"""Hash functions shared by features and splits.
-
-``term_bucket`` is the bucket Spark ML's HashingTF gives a term: 32-bit
-MurmurHash3 (x86 variant, seed 42) of the term's UTF-8 bytes, as a signed
-integer, taken non-negative modulo the bucket count. Spark SQL's ``hash()``
-differs from it on the trailing bytes of strings whose length is not a
-multiple of four, so the bucket is computed by a vectorised pandas UDF that
-is applied to distinct terms only.
-
-``split_position`` maps a text key to a repeatable point in [0, 1) from its
-md5 digest, so train/test assignment does not depend on partitioning.
-"""
+"""Repeatable positions of keys in [0, 1), for train/test splits that do not
+depend on partitioning."""
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Ship this module's code with the UDFs that use it, so executors need not
-# have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-HASHING_SEED = 42
-_C1 = 0xCC9E2D51
-_C2 = 0x1B873593
-_MASK = 0xFFFFFFFF
-
-
-def _rotl(x: int, r: int) -> int:
-    return ((x << r) | (x >> (32 - r))) & _MASK
-
-
-def murmur3_32(data: bytes, seed: int = HASHING_SEED) -> int:
-    """MurmurHash3 x86 32-bit of ``data``, returned as a signed 32-bit int."""
-    h = seed & _MASK
-    n = len(data)
-    full = n - n % 4
-    for i in range(0, full, 4):
-        k = int.from_bytes(data[i:i + 4], "little")
-        k = (k * _C1) & _MASK
-        k = _rotl(k, 15)
-        k = (k * _C2) & _MASK
-        h ^= k
-        h = _rotl(h, 13)
-        h = (h * 5 + 0xE6546B64) & _MASK
-    k = 0
-    tail = data[full:]
-    for j in range(len(tail) - 1, -1, -1):
-        k = (k << 8) | tail[j]
-    if tail:
-        k = (k * _C1) & _MASK
-        k = _rotl(k, 15)
-        k = (k * _C2) & _MASK
-        h ^= k
-    h ^= n
-    h ^= h >> 16
-    h = (h * 0x85EBCA6B) & _MASK
-    h ^= h >> 13
-    h = (h * 0xC2B2AE35) & _MASK
-    h ^= h >> 16
-    return h - (1 << 32) if h & 0x80000000 else h
-
-
-def bucket_of(term: str, num_buckets: int) -> int:
-    """HashingTF's bucket of one term."""
-    return murmur3_32(term.encode("utf-8")) % num_buckets
-
-
-def term_bucket(term: Column | str, num_buckets: int) -> Column:
-    """Bucket of each term, computed in Arrow batches."""
-
-    @F.pandas_udf("int")
-    def _bucket(terms: pd.Series) -> pd.Series:
-        # Hash each distinct term of the batch once; frequent terms repeat.
-        uniques = pd.unique(terms.dropna())
-        table = {t: bucket_of(t, num_buckets) for t in uniques}
-        return terms.map(table).astype("Int32")
-
-    return _bucket(F.col(term) if isinstance(term, str) else term)
-
 
 def split_position(seed: int, *parts: Column | str) -> Column:
     """First 8 hex digits of md5(seed ':' part ':' ...) over 2^32, in [0, 1)."""

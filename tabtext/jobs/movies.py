@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabtext.sources import movies as mv
-from tabtext.sources.catalog import load_files, table_location
+from tabtext.sources.catalog import declare_table, load_files, replace_folder
 from tabtext.sources.tables import read_table
 
 DATABASE = "movies"
@@ -130,7 +130,7 @@ def _lines(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _load(spark: SparkSession, base: str, table: mv.MovieTable) -> DataFrame:
-    return load_files(spark, _lines(spark, base), table, DATABASE)
+    return load_files(spark, _lines(spark, base), table, base, DATABASE)
 
 
 def load_titles(spark: SparkSession, base: str) -> DataFrame:
@@ -155,7 +155,7 @@ def movie_load_audit(spark: SparkSession, base: str) -> DataFrame:
 
 def current_ratings(ratings: DataFrame) -> DataFrame:
     """Latest values per title: rows applied in (file, line) order, the last
-    one winning, nulls included. A hash aggregate, combined map-side."""
+    one winning, nulls included."""
     order = F.struct("load_file", "load_line")
     return ratings.groupBy("tconst").agg(
         F.max_by(F.struct("averageRating", "numVotes", F.col("load_file").alias("source_file")), order).alias("_w")
@@ -164,25 +164,30 @@ def current_ratings(ratings: DataFrame) -> DataFrame:
 
 def ratings_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Merge loaded ratings into ``movies.ratings_current`` keyed by tconst;
-    rebuilding from the same loads gives the same table."""
+    rebuilding from the same loads gives the same rows."""
     current = current_ratings(_load(spark, base, mv.RATINGS))
-    name = f"{DATABASE}.ratings_current"
-    location = table_location(spark, DATABASE, "ratings_current")
-    current.write.mode("overwrite").parquet(location)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{location}'")
-    spark.catalog.refreshTable(name)
-    return spark.table(name)
+    columns = {"tconst": "STRING", "averageRating": "FLOAT", "numVotes": "INT", "source_file": "STRING"}
+    full = declare_table(spark, DATABASE, "ratings_current", columns, ["load_folder"])
+    return replace_folder(current, full, base).select(*columns)
+
+
+def _rows(spark: SparkSession, base: str, table: mv.MovieTable) -> DataFrame:
+    """Rows that loading would store, straight from the landed lines: reports write nothing."""
+    return mv.table_rows(_lines(spark, base), table)
+
+
+def _current_ratings(spark: SparkSession, base: str) -> DataFrame:
+    return current_ratings(_rows(spark, base, mv.RATINGS))
 
 
 def _titles_with_genres(spark: SparkSession, base: str) -> DataFrame:
-    titles = load_titles(spark, base)
     genre = F.explode(F.split(F.col("genres"), ",", -1))
-    return titles.select("tconst", "primaryTitle", genre.alias("genre"))
+    return _rows(spark, base, mv.TITLES).select("tconst", "primaryTitle", genre.alias("genre"))
 
 
 def movie_genre_ratings(spark: SparkSession, base: str) -> DataFrame:
     """Per genre: titles, rated titles, mean rating, votes, vote-weighted rating."""
-    rated = _titles_with_genres(spark, base).join(ratings_upsert(spark, base), "tconst", "left")
+    rated = _titles_with_genres(spark, base).join(_current_ratings(spark, base), "tconst", "left")
     has_rating = F.col("averageRating").isNotNull()
     both = has_rating & F.col("numVotes").isNotNull()
     wsum = F.sum(F.when(both, F.col("averageRating").cast("double") * F.col("numVotes")))
@@ -201,7 +206,7 @@ def top_titles_per_genre(spark: SparkSession, base: str, min_votes: int = 1000,
     the top ``k`` per genre is the report."""
     cand = (
         _titles_with_genres(spark, base)
-        .join(ratings_upsert(spark, base), "tconst")
+        .join(_current_ratings(spark, base), "tconst")
         .where(F.col("averageRating").isNotNull() & (F.col("numVotes") >= min_votes))
     )
     order = [F.col("averageRating").desc(), F.col("numVotes").desc(), F.col("tconst").asc(), F.col("primaryTitle").asc()]
@@ -215,9 +220,9 @@ def top_titles_per_genre(spark: SparkSession, base: str, min_votes: int = 1000,
 
 def director_stats(spark: SparkSession, base: str) -> DataFrame:
     """Per director: distinct titles, rated titles, mean rating, total votes."""
-    crew = load_crew(spark, base)
+    crew = _rows(spark, base, mv.CREW)
     pairs = crew.select(F.explode(F.split("directors", ",", -1)).alias("director"), "tconst").distinct()
-    rated = pairs.join(ratings_upsert(spark, base), "tconst", "left")
+    rated = pairs.join(_current_ratings(spark, base), "tconst", "left")
     has_rating = F.col("averageRating").isNotNull()
     # (director, tconst) pairs are distinct and ratings hold one row per
     # title, so plain counts are distinct counts.
@@ -231,7 +236,7 @@ def director_stats(spark: SparkSession, base: str) -> DataFrame:
 
 def titles_by_type_year(spark: SparkSession, base: str) -> DataFrame:
     """Titles and mean runtime per (titleType, startYear)."""
-    return load_titles(spark, base).groupBy("titleType", "startYear").agg(
+    return _rows(spark, base, mv.TITLES).groupBy("titleType", "startYear").agg(
         F.count("*").alias("titles"), F.avg("runtimeMinutes").alias("avg_runtime")
     )
 
@@ -239,7 +244,7 @@ def titles_by_type_year(spark: SparkSession, base: str) -> DataFrame:
 def preview_titles(spark: SparkSession, base: str, n: int = 20) -> DataFrame:
     """The first ``n`` titles by (tconst, primaryTitle); the limit is the preview."""
     order = [F.col("tconst").asc(), F.col("primaryTitle").asc()]
-    first = load_titles(spark, base).orderBy(*order).limit(n)
+    first = _rows(spark, base, mv.TITLES).orderBy(*order).limit(n)
     return first.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("row_no"),
         "tconst", "titleType", "primaryTitle", "startYear",

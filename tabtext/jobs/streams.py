@@ -43,7 +43,7 @@ SELECT comment_id, revision, page_id, received_at, hits::INT AS hits FROM (
 
 # Part of every job folder's name: a change of output or state layout gets
 # fresh folders instead of reading ones written in an older layout.
-LAYOUT_VERSION = 3
+LAYOUT_VERSION = 4
 
 
 def _dirs(spark: SparkSession, job: str, base: str) -> tuple[str, str]:

@@ -7,11 +7,11 @@ record, so the shuffle carries one row per (record, bucket), not per token.
 
 from __future__ import annotations
 
-
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabtext.functions.hashing import split_position, term_bucket
+from tabtext.functions.hashing import split_position
 
 DEFAULT_BUCKETS = 1000
 
@@ -23,12 +23,14 @@ def terms_of(cleaned: str = "cleaned"):
 
 
 def term_buckets(cleaned: DataFrame, keys: list[str], num_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """``keys, bucket, tf``: number of the record's tokens hashed to each bucket."""
-    tokens = cleaned.select(*keys, F.explode(terms_of()).alias("token"))
+    """``keys, bucket, tf``: number of the tokens under a key hashed to each bucket."""
+    terms = cleaned.select(*keys, terms_of().alias("_terms"))
+    counted = HashingTF(inputCol="_terms", outputCol="_tf", numFeatures=num_buckets).transform(terms)
+    slots = F.unwrap_udt("_tf")
     return (
-        tokens.withColumn("bucket", term_bucket("token", num_buckets))
+        counted.select(*keys, F.explode(F.map_from_arrays(slots["indices"], slots["values"])).alias("bucket", "tf"))
         .groupBy(*keys, "bucket")
-        .agg(F.count("*").cast("double").alias("tf"))
+        .agg(F.sum("tf").alias("tf"))
     )
 
 

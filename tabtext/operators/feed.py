@@ -3,7 +3,7 @@
 The feed delivers comment revisions, sometimes more than once; rows with the
 same ``(comment_id, revision)`` are identical. Moderators send label fixes
 that may repeat and arrive out of order. Everything here is keyed by
-``comment_id`` and computed with hash aggregates, whose partial
+``comment_id`` and computed with aggregates, whose partial
 (map-side) step collapses re-deliveries before any shuffle.
 
 Current labels are kept in a *label state* frame: per comment, each label's

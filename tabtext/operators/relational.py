@@ -38,16 +38,3 @@ def add_row_ids(df: DataFrame, order: list[str], name: str = "row_id") -> DataFr
     a written table) before using the ids twice, since a recomputed sort may
     place partition boundaries differently."""
     return df.orderBy(*order).withColumn(name, F.monotonically_increasing_id())
-
-
-def spread_if_narrow(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-spread rows by ``keys`` when the input has fewer partitions than
-    the cluster runs tasks at once (a few large landed files); a wide input
-    is left as it is, avoiding a shuffle of every row. Meant for scans and
-    row-wise steps on them, whose partition count is known without running
-    anything; under adaptive execution a plan that already shuffles would
-    have to run that shuffle to report its partition count."""
-    spark = df.sparkSession
-    if df.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism:
-        return df
-    return df.repartition(*keys)

@@ -8,7 +8,6 @@ reads the same cached examples.
 
 from __future__ import annotations
 
-import math
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
@@ -18,7 +17,6 @@ from pyspark.sql import functions as F
 from tabtext.operators import features as feat
 from tabtext.operators import models as ml
 from tabtext.operators import text as tx
-from tabtext.operators.relational import spread_if_narrow
 from tabtext.session import materialize
 from tabtext.sources import comment_files as src
 
@@ -31,24 +29,21 @@ LABELS = src.LABELS
 SCORE_COLUMN = {"logistic": "rawPrediction", "tree": "probability"}
 
 
-def examples(records: DataFrame, num_buckets: int = 1000, seed: int = 42, train_share: float = 0.75,
-             partitions: int | None = None, rows_per_partition: int = 50_000) -> DataFrame:
+def examples(records: DataFrame, num_buckets: int = 1000, seed: int = 42, train_share: float = 0.75) -> DataFrame:
     """Records with ``split`` and a TF-IDF vector ``text_features``; persisted.
 
-    Landed files are read by few tasks, so records are spread by key before
-    the text work. The cached examples are then held in about one partition
-    per ``rows_per_partition`` records (or ``partitions``): every optimiser
-    iteration is one pass over them, and each partition costs a task per
-    iteration, so the count follows the data size rather than the cluster's
-    default parallelism."""
-    spread = spread_if_narrow(records, *KEYS)
+    Landed files are read by few tasks, so records are spread by key before the
+    text work. Every optimiser iteration is one pass over the cached examples;
+    adaptive execution sizes their partitions by bytes."""
+    spread = records.repartition(*KEYS)
     # Cleaned once: the IDF fit and the cached examples both read it.
     cleaned = tx.clean_text(spread, KEYS).join(spread, KEYS).persist(StorageLevel.MEMORY_AND_DISK)
-    n = partitions or max(1, math.ceil(cleaned.count() / rows_per_partition))
-    vectors = ml.tfidf_vectors(cleaned.coalesce(n), num_buckets)
-    out = feat.keyed_split(vectors, KEYS, seed, train_share).persist(StorageLevel.MEMORY_AND_DISK)
-    out.count()
-    cleaned.unpersist()
+    try:
+        vectors = ml.tfidf_vectors(cleaned, num_buckets)
+        out = feat.keyed_split(vectors, KEYS, seed, train_share).persist(StorageLevel.MEMORY_AND_DISK)
+        out.count()
+    finally:
+        cleaned.unpersist()
     return out
 
 

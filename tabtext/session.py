@@ -48,6 +48,12 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{_configured_root(spark).rstrip('/')}/tabtext/{name}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Spark reads."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the shared folder, so values
     computed once (ids, sort positions) are not recomputed differently after

@@ -1,10 +1,10 @@
-"""Typed catalog tables loaded from landed files, one partition per file.
+"""Typed catalog tables loaded from landed files, kept apart by input folder.
 
-Tables are Parquet, partitioned by ``load_file`` (the landed file a row came
-from) and carrying ``load_line``. Loading a file overwrites only its own
-partition (dynamic partition overwrite), so loading it again after a failure
-or a restart replaces its rows instead of appending them twice, while other
-files' rows stay untouched: each file is applied exactly once.
+Tables are Parquet, partitioned by ``load_folder`` (the folder that was loaded)
+and ``load_file`` (the landed file a row came from), and carry ``load_line``.
+Loading a folder replaces its own partitions and no others: each accepted file
+counts once however often it is loaded, a file that is now rejected or empty
+leaves no rows, and other folders' rows stay as they are.
 
 Tables are declared at an explicit location under the warehouse folder, so a
 new session re-attaches the stored data and recovers its partitions.
@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabtext.session import path_exists
 from tabtext.sources.movies import MovieTable, table_rows
 
 _SQL_TYPES = {"string": "STRING", "int": "INT", "float": "FLOAT", "bigint": "BIGINT"}
@@ -31,34 +32,40 @@ def table_location(spark: SparkSession, database: str, name: str) -> str:
     return f"{warehouse.rstrip('/')}/{database}.db/{name}"
 
 
-def declare_table(spark: SparkSession, database: str, table: MovieTable) -> str:
-    """Declare the typed table (plus lineage columns) if it does not exist."""
-    full = f"`{database}`.`{table.name}`"
-    if not spark.catalog.tableExists(f"{database}.{table.name}"):
-        location = table_location(spark, database, table.name)
-        cols = ", ".join(f"`{c}` {_SQL_TYPES[t]}" for c, t in table.columns)
-        spark.sql(
-            f"CREATE TABLE {full} ({cols}, load_line BIGINT, load_file STRING) USING parquet "
-            f"PARTITIONED BY (load_file) LOCATION '{location}'"
-        )
-        if _exists(spark, location):
+def declare_table(spark: SparkSession, database: str, name: str, columns: dict[str, str], parts: list[str]) -> str:
+    """Declare a Parquet table partitioned by ``parts`` if it does not exist; returns its quoted name."""
+    full = f"`{database}`.`{name}`"
+    if not spark.catalog.tableExists(f"{database}.{name}"):
+        location = table_location(spark, database, name)
+        cols = ", ".join(f"`{c}` {t}" for c, t in [*columns.items(), *((p, "STRING") for p in parts)])
+        spark.sql(f"CREATE TABLE {full} ({cols}) USING parquet PARTITIONED BY ({', '.join(parts)}) LOCATION '{location}'")
+        if path_exists(spark, location):
             spark.sql(f"ALTER TABLE {full} RECOVER PARTITIONS")
     return full
 
 
-def _exists(spark: SparkSession, location: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
-
-
-def load_files(spark: SparkSession, lines: DataFrame, table: MovieTable, database: str = "movies") -> DataFrame:
-    """Load every accepted landed file of ``table`` into the catalog table and
-    return the typed rows of exactly those files."""
+def replace_folder(rows: DataFrame, full: str, folder: str) -> DataFrame:
+    """Replace the rows that table ``full`` holds of ``folder``; returns its new
+    rows. Columns of ``rows`` stand in the table's order without ``load_folder``."""
+    spark = rows.sparkSession
+    folder = folder.rstrip("/")
+    quoted = folder.replace("\\", "\\\\").replace("'", "\\'")
+    parts = f"load_folder = '{quoted}'" + (", load_file" if "load_file" in rows.columns else "")
+    # Static mode clears all partitions of the folder, also those that get no rows now.
+    mode = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(mode)
+    spark.conf.set(mode, "static")
+    try:
+        spark.sql(f"INSERT OVERWRITE TABLE {full} PARTITION ({parts}) SELECT * FROM {{rows}}", rows=rows)
+    finally:
+        spark.conf.set(mode, before)
+    return spark.table(full).where(F.col("load_folder") == folder)
+
+
+def load_files(spark: SparkSession, lines: DataFrame, table: MovieTable, folder: str, database: str = "movies") -> DataFrame:
+    """Load every accepted landed file of ``folder``, whose lines are given, into
+    the catalog table and return the typed rows of exactly those files."""
     use_database(spark, database)
-    full = declare_table(spark, database, table)
-    rows = table_rows(lines, table)
-    ordered = rows.select(*[c for c, _ in table.columns], "load_line", "load_file")
-    ordered.write.option("partitionOverwriteMode", "dynamic").insertInto(full, overwrite=True)
-    files = lines.select(F.col("file_name").alias("load_file")).distinct()
-    return spark.table(full).join(files, "load_file", "left_semi")
+    columns = {c: _SQL_TYPES[t] for c, t in table.columns}
+    full = declare_table(spark, database, table.name, columns | {"load_line": "BIGINT"}, ["load_folder", "load_file"])
+    return replace_folder(table_rows(lines, table).select(*columns, "load_line", "load_file"), full, folder)

@@ -1,113 +1,61 @@
-"""Streaming merge of moderator label fixes into the current-labels table.
+"""Streaming merge of moderator label fixes into the current labels.
 
-The current labels live in a label state table (see ``operators.feed``):
-per comment and label the value and the ``(fixed_at, fix_id)`` stamp of the
-fix that set it. Each micro-batch of fixes is validated, reduced to the
-latest valid fix per ``(comment_id, label)``, and merged so that a value is
-replaced only by a newer stamp. The merge is order-independent, so batch
-boundaries, out-of-order arrival, repeats and replays all give the same
-table.
+Each micro-batch of fixes is reduced to the latest well-formed fix per
+``(comment_id, label)``, with its ``(fixed_at, fix_id)`` stamp, and stored in a
+folder of its own, ``fixes/epoch=<id>``. The current labels are the feed's own
+labels with the fix of the newest stamp over all batches put in their place. So
+batch boundaries, order of arrival, repeats and replays don't matter, no stored
+fix is ever rewritten, and comments or revisions that arrive after their fixes
+get them too.
 
-The state is split into hash buckets of ``comment_id`` and versioned by
-micro-batch: ``state/epoch=<id>/bucket=<k>``. The base state from the feed is
-written once as epoch -1; afterwards a batch rewrites only the buckets its
-fixes touch, reading each from its latest earlier version. A replayed batch
-rewrites its own version from the same inputs, so the merge is idempotent.
-Rejected fixes go to a side table, written per batch.
+Rejected fixes go to a side table, ``rejects/epoch=<id>``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabtext.operators import feed as fd
-from tabtext.session import materialize
+from tabtext.session import materialize, path_exists
 from tabtext.streaming.feed import StreamSource, _run
 
-STATE_BUCKETS = 64
-BASE_EPOCH = -1
-_STATE = "state"
+_FIXES = "fixes"
 _REJECTS = "rejects"
 
 
-def state_bucket(comment_id: Column) -> Column:
-    return F.pmod(F.xxhash64(comment_id), F.lit(STATE_BUCKETS)).cast("int")
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _committed(spark: SparkSession, folder: str) -> dict[int, list[str]]:
-    """Committed state versions (with a _SUCCESS marker): epoch -> bucket paths."""
-    fs, root = _fs(spark, f"{folder}/{_STATE}")
-    if not fs.exists(root):
-        return {}
-    out = {}
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if name.startswith("epoch=") and fs.exists(st.getPath().suffix("/_SUCCESS")):
-            buckets = [b.getPath().toString() for b in fs.listStatus(st.getPath()) if b.getPath().getName().startswith("bucket=")]
-            out[int(name.split("=", 1)[1])] = buckets
-    return out
-
-
-def _latest_paths(spark: SparkSession, folder: str, before: int | None = None,
-                  buckets: set[int] | None = None) -> list[str]:
-    """Path of the newest version of each bucket, from epochs before ``before``."""
-    latest: dict[int, tuple[int, str]] = {}
-    for epoch, paths in _committed(spark, folder).items():
-        if before is not None and epoch >= before:
-            continue
-        for path in paths:
-            b = int(path.rstrip("/").rsplit("bucket=", 1)[1])
-            if (buckets is None or b in buckets) and (b not in latest or latest[b][0] < epoch):
-                latest[b] = (epoch, path)
-    return [p for _, p in latest.values()]
-
-
-def _read_state(spark: SparkSession, paths: list[str], schema) -> DataFrame:
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
-
-
-def _write_state(state: DataFrame, folder: str, epoch: int) -> None:
-    # Each version is a folder of its own, replaced whole; a static overwrite
-    # also leaves the _SUCCESS marker that marks the version as committed.
-    (state.withColumn("bucket", state_bucket(F.col("comment_id")))
-     .write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("bucket").parquet(f"{folder}/{_STATE}/epoch={epoch}"))
-
-
 def merge_fix_stream(spark: SparkSession, comments: DataFrame, source: StreamSource, folder: str,
                      checkpoint: str) -> DataFrame:
     """Run the fix stream to the end of its input; return the current labels."""
-    base = fd.base_label_state(comments)
-    schema = base.schema
-    if not _committed(spark, folder):
-        _write_state(base, folder, BASE_EPOCH)
     # Known comment ids, computed once rather than from the feed per batch.
     ids = materialize(comments.select("comment_id").distinct())
 
     def merge_batch(batch: DataFrame, epoch: int) -> None:
-        classified = fd.classify_fixes(batch, ids)
+        classified = fd.classify_fixes(batch, ids).persist()
         rejects = classified.where(F.col("reason").isNotNull()).select("fix_id", "comment_id", "label", "value", "reason")
         rejects.write.mode("overwrite").parquet(f"{folder}/{_REJECTS}/epoch={epoch}")
-        winners = fd.winning_fixes(classified.where(F.col("reason").isNull())).persist()
-        touched = {r["b"] for r in winners.select(state_bucket(F.col("comment_id")).alias("b")).distinct().collect()}
-        if touched:
-            previous = _read_state(spark, _latest_paths(spark, folder, before=epoch, buckets=touched), schema)
-            _write_state(fd.merge_label_state(previous, winners), folder, epoch)
-        winners.unpersist()
+        # A fix may come before its comment, so unknown comments keep theirs.
+        usable = classified.where(F.col("reason").isNull() | (F.col("reason") == "unknown_comment"))
+        fd.winning_fixes(usable).write.mode("overwrite").parquet(f"{folder}/{_FIXES}/epoch={epoch}")
+        classified.unpersist()
 
     _run(source.read(spark).writeStream.foreachBatch(merge_batch), checkpoint)
-    return fd.current_labels(_read_state(spark, _latest_paths(spark, folder), schema))
+    state = fd.base_label_state(comments)
+    if path_exists(spark, f"{folder}/{_FIXES}"):
+        state = fd.merge_label_state(state, stored_fixes(spark, folder))
+    return fd.current_labels(state)
+
+
+def stored_fixes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per comment and label, the fix with the newest stamp of all batches."""
+    return spark.read.parquet(f"{folder}/{_FIXES}").groupBy("comment_id").agg(
+        *[F.max_by(F.col(lab), F.col(f"{lab}.stamp")).alias(lab) for lab in fd.FEED_LABELS])
 
 
-def stream_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Rejected fixes from every batch, once per fix_id."""
-    return spark.read.parquet(f"{folder}/{_REJECTS}").drop("epoch").dropDuplicates(["fix_id"])
+def stream_rejects(spark: SparkSession, folder: str, comments: DataFrame) -> DataFrame:
+    """Rejected fixes from every batch, once per fix_id, without those whose
+    comment has arrived since."""
+    rejects = spark.read.parquet(f"{folder}/{_REJECTS}").drop("epoch").dropDuplicates(["fix_id"])
+    arrived = comments.select(F.col("comment_id").alias("_known")).distinct()
+    return rejects.join(
+        arrived, (F.col("reason") == "unknown_comment") & (F.col("comment_id") == F.col("_known")), "left_anti")

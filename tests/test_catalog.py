@@ -25,16 +25,61 @@ def test_ratings_load_reload_and_upsert(spark):
     lines = _lines(spark, files)
     db = "movies_test"
     cols = ["tconst", "averageRating", "numVotes"]
-    first = sorted(tuple(r) for r in load_files(spark, lines, mv.RATINGS, db).select(cols).collect())
-    again = sorted(tuple(r) for r in load_files(spark, lines, mv.RATINGS, db).select(cols).collect())
+    first = sorted(tuple(r) for r in load_files(spark, lines, mv.RATINGS, "landing/a", db).select(cols).collect())
+    again = sorted(tuple(r) for r in load_files(spark, lines, mv.RATINGS, "landing/a", db).select(cols).collect())
     assert first == again
     assert len(first) == 5
     assert ("tt2", None, None) in first and ("tt3", 8.0, None) in first
     current = {r.tconst: (r.averageRating, r.numVotes, r.source_file)
                for r in current_ratings(spark.table(f"{db}.ratings")).collect()}
     assert current["tt1"][1:] == (160, "title.ratings/r_000_reload.tsv")
-    crew = [tuple(r) for r in load_files(spark, lines, mv.CREW, db).select("tconst", "directors", "writers").collect()]
+    crew = [tuple(r) for r in load_files(spark, lines, mv.CREW, "landing/a", db).select("tconst", "directors", "writers").collect()]
     assert crew == [("tt1", "nm1,nm2", None)]
     audit = {r.file_name: (r.target, r.accepted, r.data_lines, r.bad_numbers) for r in mv.load_audit(lines).collect()}
     assert audit["title.ratings/r_000.tsv"] == ("ratings", True, 3, 2)
     assert audit["title.ratings/r_misfiled.tsv"] == ("ratings", False, 1, None)
+
+
+def test_loading_replaces_its_own_folder_only(spark):
+    # Made-up ratings files for the test.
+    def load(folder, files):
+        return load_files(spark, _lines(spark, files), mv.RATINGS, folder, "movies_folders")
+
+    def names(df):
+        return sorted(r.tconst for r in df.collect())
+
+    one = load("landing/o'ne", {"title.ratings/a.tsv": [H, "tt1\t7.5\t100"], "title.ratings/b.tsv": [H, "tt2\t7.5\t100"],
+                                "title.ratings/c.tsv": [H, "tt3\t7.5\t100"]})
+    assert names(one) == ["tt1", "tt2", "tt3"]
+    two = load("landing/two/", {"title.ratings/a.tsv": [H, "tt9\t1.0\t5"], "title.ratings/z.tsv": [H, "tt8\t1.0\t5"]})
+    assert names(two) == ["tt8", "tt9"]
+    assert names(one) == ["tt1", "tt2", "tt3"]
+    # The same folder again: one file now has a wrong header, another no data.
+    again = load("landing/o'ne", {"title.ratings/a.tsv": ["tconst", "tt1\t7.5\t100"], "title.ratings/b.tsv": [H],
+                                  "title.ratings/c.tsv": [H, "tt3\t8.0\t100"]})
+    assert names(again) == ["tt3"]
+    assert names(spark.table("movies_folders.ratings")) == ["tt3", "tt8", "tt9"]
+
+
+def test_movie_reports_write_nothing(spark, tmp_path):
+    import os
+
+    from tabtext.jobs import movies
+    from tabtext.sources.catalog import table_location
+
+    # Made-up movie files for the test.
+    _lines(spark, {
+        "title.basics/b.tsv": [mv.TITLES.header, "tt1\tmovie\tOne\tOne\t0\t1999\t\\N\t90\tDrama,Crime"],
+        "title.crew/c.tsv": [mv.CREW.header, "tt1\tnm1\t\\N"],
+        "title.ratings/r.tsv": [H, "tt1\t7.5\t2000"],
+    }).write.parquet(f"{tmp_path}/movie_lines.parquet")
+
+    def stored():
+        root = table_location(spark, movies.DATABASE, "").removeprefix("file:")
+        return sorted(os.path.join(d, f) for d, _, files in os.walk(root) for f in files)
+
+    before = stored()
+    for report in (movies.movie_genre_ratings, movies.top_titles_per_genre, movies.director_stats,
+                   movies.titles_by_type_year, movies.preview_titles):
+        assert report(spark, str(tmp_path)).count()
+    assert stored() == before

@@ -8,18 +8,16 @@ from collections import Counter
 
 from pyspark.ml.feature import HashingTF
 
-from tabtext.functions.hashing import bucket_of
 from tabtext.operators import features as feat
 from tabtext.operators import models as ml
 
 KEYS = ["k"]
 
 
-def test_bucket_equals_hashing_tf(spark):
-    htf = HashingTF(numFeatures=1000)
-    for term in ["word", "pyspark", "a", "é", "日本語", "emoji😀", "", "abcdefg", "x" * 13]:
-        assert bucket_of(term, 1000) == htf.indexOf(term)
-    assert bucket_of("word", 1000) == 519 and bucket_of("pyspark", 1000) == 401
+def test_buckets_of_known_terms(spark):
+    terms = spark.createDataFrame([(0, "word"), (1, "pyspark"), (1, "pyspark"), (2, None)], "k bigint, cleaned string")
+    got = sorted((r.k, r.bucket, r.tf) for r in feat.term_buckets(terms, KEYS, 1000).collect())
+    assert got == [(0, 519, 1.0), (1, 401, 2.0)]
 
 
 def _cleaned(spark):
@@ -31,10 +29,10 @@ def test_term_buckets_idf_and_tfidf(spark):
     cleaned = _cleaned(spark)
     b = feat.term_buckets(cleaned, KEYS, 20)
     got = {(r.k, r.bucket): r.tf for r in b.collect()}
-    exp = Counter()
+    exp, bucket_of = Counter(), HashingTF(numFeatures=20).indexOf
     for k, text in [(0, "cat cat dog"), (2, "dog emu"), (3, "cat")]:
         for t in text.split(" "):
-            exp[(k, bucket_of(t, 20))] += 1.0
+            exp[(k, bucket_of(t))] += 1.0
     assert got == dict(exp)
     idf = {r.bucket: (r.doc_freq, r.idf) for r in feat.idf_weights(spark, b, 4, 20).collect()}
     assert len(idf) == 20

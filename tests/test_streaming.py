@@ -146,8 +146,16 @@ def test_label_fix_stream_resumes_and_matches_batch(spark, scratch_dir):
     fix_cols = "fix_id bigint, comment_id bigint, label string, value int, fixed_at timestamp, moderator string"
     batch = fd.apply_fixes(comments, spark.createDataFrame([tuple(f.values()) for f in fixes], fix_cols))
     assert _set(got) == _set(batch)
-    rejects = {r.fix_id: r.reason for r in lf.stream_rejects(spark, folder).collect()}
+    rejects = {r.fix_id: r.reason for r in lf.stream_rejects(spark, folder, comments).collect()}
     assert rejects == {4: "unknown_label", 5: "bad_value", 6: "unknown_comment"}
+    # The comment of fix 6 arrives after its fix, and comment 1001 is edited.
+    late = [dict(rows[-1], comment_id=4242, revision=1), dict(rows[-1], comment_id=1001, revision=9, toxic=1, insult=1)]
+    comments = comments.unionByName(spark.createDataFrame([tuple(r.values()) for r in late], comments.schema))
+    got = lf.merge_fix_stream(spark, comments, source, folder, ckpt)
+    batch = fd.apply_fixes(comments, spark.createDataFrame([tuple(f.values()) for f in fixes], fix_cols))
+    assert _set(got) == _set(batch)
+    assert {r.comment_id: r.fixes_applied for r in got.collect()}[4242] == 1
+    assert {r.fix_id for r in lf.stream_rejects(spark, folder, comments).collect()} == {4, 5}
 
 
 def test_table_folder_with_files_in_any_order(spark, scratch_dir):
