@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -57,6 +58,7 @@ _LETTERS_SIGNS = re.compile(r"( ?([^\W\d_]+))([^\w\s']*)")
 # Byte-level vocabularies spell printable bytes as themselves and the others as the letters from 256 on.
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _BYTE_LETTERS = {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+_SPACE_LETTER = chr(_BYTE_LETTERS[ord(" ")])
 
 
 class Tokenizer:
@@ -85,8 +87,11 @@ class Tokenizer:
         """Ids of a part that the split pattern leaves whole."""
         known = self.memo.get(part)
         if known is None:
-            spelled = part.encode("utf-8", "surrogatepass").decode("latin-1").translate(_BYTE_LETTERS)
-            known = self.memo[part] = np.array([x.id for x in self.plain.model.tokenize(spelled)], np.uint16).tobytes()
+            if part.isascii() and part.isprintable():  # of these, only the space is spelled otherwise
+                spelled = part.replace(" ", _SPACE_LETTER)
+            else:
+                spelled = part.encode("utf-8", "surrogatepass").decode("latin-1").translate(_BYTE_LETTERS)
+            known = self.memo[part] = array("H", [x.id for x in self.plain.model.tokenize(spelled)]).tobytes()
         return known
 
     def _learn(self, words: list[str]) -> None:
@@ -98,6 +103,9 @@ class Tokenizer:
         for w in words:
             if w in self.memo:
                 continue
+            if w.removeprefix(" ").isalpha():
+                self._part(w)
+                continue
             plain = _LETTERS_SIGNS.fullmatch(w)
             if plain and plain[2].isalpha():
                 ids = self._part(plain[1])
