@@ -37,6 +37,12 @@ _PLACEHOLDERS = np.array([0, 0x51ED270B7F4A7C15, 0x2545F4914F6CDD1D, 0x6A09E667F
 _ROW = "key long, position long, window long, slots array<long>"
 
 
+def _template(words: np.ndarray, slots: np.ndarray) -> int:
+    """Hash of an item's template words and of which of its slots hold equal values."""
+    _, first, which = np.unique(slots, return_index=True, return_inverse=True)
+    return xxhash.xxh64_intdigest(np.stack([words, first[which].astype(np.uint64)]).tobytes())
+
+
 def _classify(word: str) -> tuple[int, int, bool]:
     """Hash of the word's core, its kind, and whether it ends a sentence."""
     core = _EDGES.sub("", word)
@@ -54,7 +60,8 @@ def _classify(word: str) -> tuple[int, int, bool]:
 
 
 def _windows(lookup: np.ndarray | None):
-    """Template windows of each text; with ``lookup``, only those that may be in it."""
+    """Template windows of each text; with ``lookup``, only those that may be in it,
+    and without it also the template of the whole text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo: dict = {}
@@ -72,31 +79,36 @@ def _windows(lookup: np.ndarray | None):
             value, kind, owner = value[full], kind[full], owner[full]
             if len(kind) < WINDOW:
                 continue
-            hashes = rolling_hash(np.where(kind == _LITERAL, value, _PLACEHOLDERS[kind]), WINDOW)
+            template = np.where(kind == _LITERAL, value, _PLACEHOLDERS[kind])
+            held = np.where(kind == _LITERAL, np.uint64(0), value)
+            hashes = rolling_hash(template, WINDOW)
             at = np.arange(len(hashes))
             literal = np.concatenate([[0], np.cumsum(kind == _LITERAL)])
             keep = (owner[at] == owner[at + WINDOW - 1]) & (literal[at + WINDOW] > literal[at])
             if lookup is not None:
                 keep &= may_hold(lookup, hashes)
             at = at[keep]
-            around = at[:, None] + np.arange(WINDOW)
-            slots = np.where(kind[around] == _LITERAL, np.uint64(0), value[around]).view(np.int64)
+            slots = held[at[:, None] + np.arange(WINDOW)].view(np.int64)
             cuts = pa.array(np.arange(len(at) + 1, dtype=np.int32) * WINDOW)
-            first = np.searchsorted(owner, np.arange(part.num_rows))
-            yield pa.RecordBatch.from_arrays(
-                [part.column("key").take(pa.array(owner[at])), pa.array(at - first[owner[at]]), pa.array(hashes[at].view(np.int64)),
-                 pa.ListArray.from_arrays(cuts, pa.array(slots.ravel()))], names=["key", "position", "window", "slots"])
+            first = np.searchsorted(owner, np.arange(part.num_rows + 1))
+            columns = {"key": part.column("key").take(pa.array(owner[at])), "position": pa.array(at - first[owner[at]]),
+                       "window": pa.array(hashes[at].view(np.int64)), "slots": pa.ListArray.from_arrays(cuts, pa.array(slots.ravel()))}
+            if lookup is None:
+                whole = np.array([_template(template[a:b], held[a:b]) if b > a else 0 for a, b in zip(first, first[1:])], np.uint64)
+                columns["template"] = pa.array(whole[owner[at]].view(np.int64))
+            yield pa.RecordBatch.from_pydict(columns)
 
     return run
 
 
 def _items(benchmark: DataFrame) -> DataFrame:
     """Distinct template windows of each item: the first of equal ones. Of items
-    with one template, the one with the smallest id stands for all."""
+    with one template and the same slots equal, the one with the smallest id stands for all."""
     rows = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("long").alias("key"), "text")
-    windows = rows.dropDuplicates(["key"]).mapInArrow(_windows(None), _ROW)
-    first = windows.groupBy("key", "window").agg(F.min(F.struct("position", "slots")).alias("at")).select("key", "window", "at.*")
-    template = first.groupBy("key").agg(F.count("*").alias("of"), F.xxhash64(F.sort_array(F.collect_list("window"))).alias("template"))
+    windows = rows.dropDuplicates(["key"]).mapInArrow(_windows(None), _ROW + ", template long")
+    first = windows.groupBy("key", "template", "window").agg(F.min(F.struct("position", "slots")).alias("at")).select(
+        "key", "template", "window", "at.*")
+    template = first.groupBy("key", "template").agg(F.count("*").alias("of"))
     chosen = template.groupBy("template").agg(F.min(F.struct("key", "of")).alias("one")).select("one.*")
     return first.join(chosen, "key").select(
         F.col("key").alias("item_id"), "window", F.col("position").alias("item_position"), F.col("slots").alias("item_slots"), "of")
@@ -106,8 +118,8 @@ def contaminated_texts(docs: DataFrame, benchmark: DataFrame, share: float = 0.8
     """Texts that hold at least ``share`` of the template windows of a benchmark item.
 
     Returns ``key`` (the ``xxhash64`` of the text), ``item_ids`` and ``overlap``,
-    the largest share found. Items of one template are reported as the one with
-    the smallest id. Null texts, items with a null id and items without a full
+    the largest share found. Items of one template with the same slots equal are
+    reported as the one with the smallest id. Null texts, items with a null id and items without a full
     window of template words match nothing.
     """
     items = saved(_items(benchmark), run_folder(docs.sparkSession, "decontamination"), "items")

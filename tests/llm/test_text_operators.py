@@ -81,6 +81,16 @@ def test_decontamination_finds_changed_numbers_and_names(spark):
     assert decontamination.contaminated_texts(docs, benchmark.limit(0)).count() == 0
 
 
+def contaminated(spark, items: list[str], text: str) -> bool:
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    return decontamination.contaminated_texts(documents(spark, [(1, text)]), benchmark).count() == 1
+
+
+def test_items_of_one_template_with_other_equal_slots_are_kept_apart(spark):
+    item = "a farmer sold {} brown eggs in the morning and then packed {} more of them for the market"
+    assert contaminated(spark, [item.format(5, 5), item.format(5, 7)], item.format(5, 7))
+
+
 def test_apportionment_is_sainte_lague():
     rng = np.random.default_rng(5)
     for _ in range(50):
