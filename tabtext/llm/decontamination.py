@@ -3,8 +3,8 @@
 Texts are reduced to templates: numbers, units of measure and names become
 typed placeholders, all else stays a lower-cased word. Windows of five template
 words are matched by hash. Matches of one item along one alignment count only
-if their placeholders can be filled consistently: equal values on one side must
-stand opposite equal values on the other.
+if their placeholders can be filled consistently: equal values of the item must
+stand opposite equal values of the text.
 """
 
 from __future__ import annotations
@@ -128,8 +128,7 @@ def contaminated_texts(docs: DataFrame, benchmark: DataFrame, share: float = 0.8
     pairs = F.array_distinct(F.flatten(F.collect_list(F.arrays_zip("item_slots", "slots"))))
     runs = found.groupBy("key", "item_id", "of", (F.col("position") - F.col("item_position")).alias("shift")).agg(
         F.collect_set("item_position").alias("positions"), pairs.alias("pairs"))
-    left, right = (F.size(F.array_distinct(F.col("pairs")[side])) for side in ("item_slots", "slots"))
-    steady = runs.where((left == F.size("pairs")) & (right == F.size("pairs")))
+    steady = runs.where(F.size(F.array_distinct(F.col("pairs.item_slots"))) == F.size("pairs"))
     whole = steady.groupBy("key", "item_id", "of").agg(
         (F.size(F.array_distinct(F.flatten(F.collect_list("positions")))) / F.col("of")).alias("overlap"))
     return whole.where(F.col("overlap") >= share).groupBy("key").agg(

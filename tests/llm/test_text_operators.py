@@ -91,6 +91,12 @@ def test_items_of_one_template_with_other_equal_slots_are_kept_apart(spark):
     assert contaminated(spark, [item.format(5, 5), item.format(5, 7)], item.format(5, 7))
 
 
+def test_different_slots_of_an_item_may_get_equal_values(spark):
+    item = "at the market my sister bought {} apples for {} dollars and then she ate all of them on the way"
+    assert contaminated(spark, [item.format(12, 3)], item.format(5, 5))
+    assert not contaminated(spark, [item.format(5, 5)], item.format(12, 3))
+
+
 def test_apportionment_is_sainte_lague():
     rng = np.random.default_rng(5)
     for _ in range(50):
