@@ -1,8 +1,9 @@
 """Find documents that hold benchmark items, also with other numbers and names.
 
 Texts are reduced to templates: numbers, units of measure and names become
-typed placeholders, all else stays a lower-cased word. Windows of five template
-words are matched by hash. Matches of one item along one alignment count only
+typed placeholders, all else stays a lower-cased word. A capitalised word that
+opens a sentence may be a name or not, so it is read both ways. Windows of five
+template words are matched by hash. Matches of one item along one alignment count only
 if their placeholders can be filled consistently: equal values of the item must
 stand opposite equal values of the text.
 """
@@ -30,6 +31,16 @@ UNITS = frozenset("""mm cm m km inch inches foot feet yard yards mile miles mg g
     ml l liter liters litre litres gallon gallons second seconds minute minutes hour hours day days week weeks month months
     year years dollar dollars cent cents euro euros usd eur degree degrees percent mph kmh""".split())
 
+#: Words that open sentences and are never names.
+OPENERS = frozenset("""a about above according across after again all along also although always among an and another any anyone
+    are as at because before behind below besides between both but by can could did do does during each either even every everyone
+    few finally find first for from give given had has have he hence her here hers his how however i if in instead into is it its
+    just last later let many maybe meanwhile might more most much must my near neither never next no nobody none nor not nothing
+    now of often on once one only or other our over perhaps please several shall she should since so some someone sometimes soon
+    still such than that the their then there therefore these they this those though through thus to today together tomorrow
+    under unless until upon us was we were what whatever when whenever where whether which while who whoever whom whose why
+    with within without would yes yesterday yet you your""".split())
+
 _NUMBER = re.compile(r"[+-]?[\d.,:/]*\d[\d.,:/]*%?")
 _EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 _LITERAL, _NUM, _UNIT, _NAME, _NOTHING = range(5)
@@ -43,8 +54,8 @@ def _template(words: np.ndarray, slots: np.ndarray) -> int:
     return xxhash.xxh64_intdigest(np.stack([words, first[which].astype(np.uint64)]).tobytes())
 
 
-def _classify(word: str) -> tuple[int, int, bool]:
-    """Hash of the word's core, its kind, and whether it ends a sentence."""
+def _classify(word: str) -> tuple[int, int, bool, bool]:
+    """Hash of the word's core, its kind, whether it ends a sentence, and whether it may be a name where it opens one."""
     core = _EDGES.sub("", word)
     ends = word.rstrip("\"')]»”’").endswith((".", "!", "?", ":"))
     low = core.lower()
@@ -56,12 +67,30 @@ def _classify(word: str) -> tuple[int, int, bool]:
         kind = _UNIT
     else:
         kind = _NAME if core[0].isupper() else _LITERAL
-    return xxhash.xxh64_intdigest(low) | 1, kind, ends
+    return xxhash.xxh64_intdigest(low) | 1, kind, ends, kind == _NAME and low not in OPENERS
+
+
+def _readings(template: np.ndarray, either: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, list[int]]]:
+    """Places and hashes of all windows, and the places in them that are read as
+    names: first none, then every choice of words that may be ``either``."""
+    hashes = rolling_hash(template, WINDOW)
+    yield np.arange(len(hashes)), hashes, []
+    openers = np.flatnonzero(either)
+    for choice in range(1, 1 << WINDOW):
+        named = [i for i in range(WINDOW) if choice >> i & 1]
+        at = openers - named[0]
+        at = at[(at >= 0) & (at < len(hashes))]
+        for i in named[1:]:
+            at = at[either[at + i]]
+        if len(at):
+            rows = template[at[:, None] + np.arange(WINDOW)]
+            rows[:, named] = _PLACEHOLDERS[_NAME]
+            yield at, rolling_hash(rows.ravel(), WINDOW)[::WINDOW], named
 
 
 def _windows(lookup: np.ndarray | None):
     """Template windows of each text; with ``lookup``, only those that may be in it,
-    and without it also the template of the whole text."""
+    and without it also the template of the whole text and what equal windows have in common."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo: dict = {}
@@ -74,43 +103,51 @@ def _windows(lookup: np.ndarray | None):
             owner = np.repeat(np.arange(part.num_rows), np.diff(words.starts))
             opens = np.ones(len(kind), bool)  # the first word of a text or sentence has a capital anyway
             opens[1:] = ends[:-1] | (owner[1:] != owner[:-1])
+            either = np.array([x[3] for x in known], bool)[words.codes] & opens
             kind[(kind == _NAME) & opens] = _LITERAL
             full = kind != _NOTHING
-            value, kind, owner = value[full], kind[full], owner[full]
+            value, kind, owner, either = value[full], kind[full], owner[full], either[full]
             if len(kind) < WINDOW:
                 continue
             template = np.where(kind == _LITERAL, value, _PLACEHOLDERS[kind])
             held = np.where(kind == _LITERAL, np.uint64(0), value)
-            hashes = rolling_hash(template, WINDOW)
-            at = np.arange(len(hashes))
             literal = np.concatenate([[0], np.cumsum(kind == _LITERAL)])
-            keep = (owner[at] == owner[at + WINDOW - 1]) & (literal[at + WINDOW] > literal[at])
-            if lookup is not None:
-                keep &= may_hold(lookup, hashes)
-            at = at[keep]
-            slots = held[at[:, None] + np.arange(WINDOW)].view(np.int64)
+            found = []
+            for at, hashes, named in _readings(template, either):
+                keep = (owner[at] == owner[at + WINDOW - 1]) & (literal[at + WINDOW] - literal[at] > len(named))
+                if lookup is not None:
+                    keep &= may_hold(lookup, hashes)
+                at = at[keep]
+                slots = held[at[:, None] + np.arange(WINDOW)]
+                slots[:, named] = value[at[:, None] + np.array(named, int)]
+                found.append((at, hashes[keep], slots))
+            at, hashes, slots = (np.concatenate(x) for x in zip(*found))
             cuts = pa.array(np.arange(len(at) + 1, dtype=np.int32) * WINDOW)
             first = np.searchsorted(owner, np.arange(part.num_rows + 1))
             columns = {"key": part.column("key").take(pa.array(owner[at])), "position": pa.array(at - first[owner[at]]),
-                       "window": pa.array(hashes[at].view(np.int64)), "slots": pa.ListArray.from_arrays(cuts, pa.array(slots.ravel()))}
+                       "window": pa.array(hashes.view(np.int64)), "slots": pa.ListArray.from_arrays(cuts, pa.array(slots.ravel().view(np.int64)))}
             if lookup is None:
-                whole = np.array([_template(template[a:b], held[a:b]) if b > a else 0 for a, b in zip(first, first[1:])], np.uint64)
+                filled = np.where(either, value, held)
+                whole = np.array([_template(template[a:b], filled[a:b]) if b > a else 0 for a, b in zip(first, first[1:])], np.uint64)
                 columns["template"] = pa.array(whole[owner[at]].view(np.int64))
+                plain = np.concatenate([[0], np.cumsum((kind == _LITERAL) & ~either)])
+                names = rolling_hash(np.where(either, _PLACEHOLDERS[_NAME], template), WINDOW)
+                common = np.where(plain[WINDOW:] > plain[:-WINDOW], names, rolling_hash(template, WINDOW))
+                columns["common"] = pa.array(common[at].view(np.int64))
             yield pa.RecordBatch.from_pydict(columns)
 
     return run
 
 
 def _items(benchmark: DataFrame) -> DataFrame:
-    """Distinct template windows of each item: the first of equal ones. Of items
+    """Distinct template windows of each item, in all readings: the first of equal ones. Of items
     with one template and the same slots equal, the one with the smallest id stands for all."""
     rows = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("long").alias("key"), "text")
-    windows = rows.dropDuplicates(["key"]).mapInArrow(_windows(None), _ROW + ", template long")
-    first = windows.groupBy("key", "template", "window").agg(F.min(F.struct("position", "slots")).alias("at")).select(
-        "key", "template", "window", "at.*")
+    windows = rows.dropDuplicates(["key"]).mapInArrow(_windows(None), _ROW + ", template long, common long")
+    first = windows.groupBy("key", "template", "common").agg(F.min("position").alias("position"))
     template = first.groupBy("key", "template").agg(F.count("*").alias("of"))
     chosen = template.groupBy("template").agg(F.min(F.struct("key", "of")).alias("one")).select("one.*")
-    return first.join(chosen, "key").select(
+    return windows.join(first.select("key", "position"), ["key", "position"]).join(chosen, "key").select(
         F.col("key").alias("item_id"), "window", F.col("position").alias("item_position"), F.col("slots").alias("item_slots"), "of")
 
 
@@ -124,7 +161,8 @@ def contaminated_texts(docs: DataFrame, benchmark: DataFrame, share: float = 0.8
     """
     items = saved(_items(benchmark), run_folder(docs.sparkSession, "decontamination"), "items")
     texts = docs.where("text is not null").select(F.xxhash64("text").alias("key"), "text")
-    found = texts.mapInArrow(_windows(bit_map(items, "window")), _ROW).join(items, "window").dropDuplicates(["key", "position", "item_id"])
+    found = texts.mapInArrow(_windows(bit_map(items, "window")), _ROW).join(items, "window").dropDuplicates(
+        ["key", "position", "item_id", "item_position", "window"])
     pairs = F.array_distinct(F.flatten(F.collect_list(F.arrays_zip("item_slots", "slots"))))
     runs = found.groupBy("key", "item_id", "of", (F.col("position") - F.col("item_position")).alias("shift")).agg(
         F.collect_set("item_position").alias("positions"), pairs.alias("pairs"))

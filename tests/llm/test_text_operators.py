@@ -97,6 +97,16 @@ def test_different_slots_of_an_item_may_get_equal_values(spark):
     assert not contaminated(spark, [item.format(5, 5)], item.format(12, 3))
 
 
+def test_names_that_open_sentences_may_change(spark):
+    item = ("{0} has 14 red marbles in a bag. {1} takes 3 marbles out of it. {0} then puts 5 blue marbles back in. "
+            "How many marbles are in the bag now?")
+    for before in ("", "Read this first. ", "and so "):
+        assert contaminated(spark, [item.format("Anna", "Karl")], before + item.format("Ruth", "Omar"))
+    assert contaminated(spark, [item.format("Anna", "Karl")], item.format("Anna", "Karl").lower().replace("anna", "Anna"))
+    assert not contaminated(spark, [item.format("Anna", "Karl")], item.format("Ruth", "Omar").replace("Ruth", "Ines", 1))
+    assert not contaminated(spark, ["What is the capital of France?"], "Paris is the capital of Italy.")
+
+
 def test_apportionment_is_sainte_lague():
     rng = np.random.default_rng(5)
     for _ in range(50):
