@@ -1,11 +1,11 @@
 """Mix sources to target weights in blocks of equal size.
 
-The corpus is cut into shards. In each shard, Sainte-Laguë apportionment gives
-blocks to sources one by one, always to the highest quotient ``target / (2 *
-blocks + 1)``. A source's documents are then laid end to end in seeded order
-and cut into blocks; the quota takes all blocks as often as it can and one run
-of neighbouring blocks, at a seeded place, once more. So documents stay whole
-but for the two ends of that run.
+A source is taken whole as often as its target allows. What is left of the
+targets is shared out over the whole corpus by Sainte-Laguë apportionment, which
+gives blocks to sources one by one, always to the highest quotient ``rest / (2 *
+blocks + 1)``. A source's documents are laid end to end in seeded order, shard
+after shard, and one run of as many blocks, at a seeded place, is taken once
+more. So documents stay whole but for the two ends of that run.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -87,8 +87,29 @@ def _with_sizes(batches):
         yield pa.RecordBatch.from_arrays([*part.columns, pa.array(count_words(part.column("text")))], names=[*part.schema.names, "_size"])
 
 
-def _take(seed: int, with_text: bool):
-    """Choose the blocks of one shard; all its rows fit one task, being SHARD_WORDS words or one long text."""
+def _runs(seed: int):
+    """How often each source is taken whole, and the run of its words that is taken once more."""
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks().sort_by("_source")
+        size, target = table.column("_source_size").to_numpy(), table.column("_target").to_numpy()
+        copies = np.floor(target / np.maximum(size, 1) + 1e-9).astype(np.int64)
+        rest = np.maximum(target - copies * size, 0)
+        votes = rest / np.clip(size, 1, BLOCK_WORDS)  # a source shorter than a block is one block of its own size
+        blocks = apportion(votes, int(votes.sum() + 0.5), -(-size // BLOCK_WORDS))
+        length = np.minimum(blocks * BLOCK_WORDS, size)
+        copies += (length == size) & (size > 0)
+        length[length == size] = 0
+        begin = np.random.default_rng(seed).integers(0, (size - length) // BLOCK_WORDS + 1) * BLOCK_WORDS
+        for name, column in (("_copies", copies), ("_begin", begin), ("_end", begin + length)):
+            table = table.append_column(name, pa.array(column))
+        return table
+
+    return run
+
+
+def _take(with_text: bool):
+    """Take the words of one shard; all its rows fit one task, being SHARD_WORDS words or one long text."""
 
     def cut(text: str, first: int, last: int) -> str:
         spans = [m.span() for m in _WORD.finditer(text)]
@@ -99,24 +120,12 @@ def _take(seed: int, with_text: bool):
         size = table.column("_size").to_numpy()
         source = pc.fill_null(table.column("source").combine_chunks().dictionary_encode().indices, -1).to_numpy(zero_copy_only=False)
         starts = np.flatnonzero(np.concatenate([[True], source[1:] != source[:-1]]))
-        ends = np.append(starts[1:], len(source))
-        words = np.add.reduceat(size, starts)
-        votes = table.column("_target").to_numpy()[starts] * words / table.column("_source_size").to_numpy()[starts]
-        blocks = -(-words // BLOCK_WORDS)
-        quotas = apportion(votes, int(votes.sum() / BLOCK_WORDS + 0.5), blocks * MAX_REPEATS)
-        draw = np.random.default_rng([seed, int(table.column("_shard")[0].as_py())])
-        copies, first, last = (np.zeros(len(size), np.int64) for _ in range(3))
-        for a, b, n, quota in zip(starts, ends, blocks, quotas):
-            whole, more = divmod(int(quota), int(n))
-            begin = int(draw.integers(0, n - more + 1)) * BLOCK_WORDS
-            end = begin + more * BLOCK_WORDS
-            after = np.cumsum(size[a:b])
-            before = after - size[a:b]
-            copies[a:b] = whole
-            first[a:b] = np.clip(begin - before, 0, size[a:b])
-            last[a:b] = np.clip(end - before, 0, size[a:b])
+        before, begin, end, copies = (table.column(c).to_numpy() for c in ("_before", "_begin", "_end", "_copies"))
+        total = np.cumsum(size) - size
+        at = before + total - np.repeat(total[starts], np.diff(np.append(starts, len(size))))
+        first, last = np.clip(begin - at, 0, size), np.clip(end - at, 0, size)
         taken = copies * size + last - first
-        table = table.drop_columns(["_order", "_shard"])
+        table = table.drop_columns(["_order", "_shard", "_before", "_copies", "_begin", "_end"])
         if not with_text:
             return table.append_column("_taken", pa.array(taken))
         table = table.drop_columns(["_size", "_source_size", "_target"])
@@ -140,23 +149,34 @@ def mix_sources(docs: DataFrame, seed: int = 7, with_text: bool = False) -> Data
     words take no part and are never in the mix. Equal seeds give equal results.
     """
     rows = docs if with_text else docs.select("doc_id", "source", "text")
-    sizes = docs.select("source", "text").mapInArrow(_with_sizes, "source string, text string, _size long")
-    targets = source_targets(sizes.select("source", F.col("_size").alias("size")))
-    targets = saved(targets, run_folder(docs.sparkSession, "mixing"), "targets").toDF("_source", "_source_size", "_target")
+    folder = run_folder(docs.sparkSession, "mixing")
+    order = F.xxhash64(F.lit(seed), "doc_id", "_size")
+
+    def sized(part: DataFrame) -> DataFrame:
+        return part.mapInArrow(_with_sizes, StructType(list(part.schema.fields)).add("_size", "long")).withColumn("_order", order)
+
+    sizes = saved(sized(docs.select("doc_id", "source", "text")).select("source", "_size", "_order"), folder, "sizes")
+    targets = saved(source_targets(sizes.select("source", F.col("_size").alias("size"))), folder, "targets").toDF("_source", "_source_size", "_target")
     shards = -(-(targets.agg(F.sum("_source_size")).first()[0] or 0) // SHARD_WORDS) or 1
-    sized = rows.mapInArrow(_with_sizes, StructType(list(rows.schema.fields)).add("_size", "long"))
+    shard = F.pmod(F.xxhash64(F.lit(seed + 1), "_order"), F.lit(shards))
+    # A row per source, so one task holds them all.
+    runs = saved(targets.groupBy().applyInArrow(
+        _runs(seed), "_source string, _source_size long, _target double, _copies long, _begin long, _end long"), folder, "runs")
+    parts = sizes.where("_size > 0").groupBy(F.col("source").alias("_of"), shard.alias("_in")).agg(F.sum("_size").alias("_words"))
+    earlier = F.sum("_words").over(Window.partitionBy("_of").orderBy("_in")) - F.col("_words")
+    places = parts.select("_of", "_in", earlier.alias("_before"))
     kept = [f for f in rows.schema if with_text or f.name != "text"]
-    aimed = sized.select(*[f.name for f in kept], "_size").join(targets, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
-    order = F.xxhash64(F.lit(seed), "doc_id", "_size")
-    dealt = aimed.where("_size > 0").withColumn("_order", order).withColumn(
-        "_shard", F.pmod(F.xxhash64(F.lit(seed + 1), "_order"), F.lit(shards)))
+    aimed = sized(rows).select(*[f.name for f in kept], "_size", "_order").join(runs, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+    dealt = aimed.where("_size > 0").withColumn("_shard", shard).join(
+        places, F.col("source").eqNullSafe(F.col("_of")) & (F.col("_shard") == F.col("_in"))).drop("_of", "_in")
     schema = StructType(kept)
     if with_text:
-        return dealt.groupBy("_shard").applyInArrow(_take(seed, True), schema)
+        return dealt.groupBy("_shard").applyInArrow(_take(True), schema)
     schema = schema.add("_size", "long").add("_source_size", "long").add("_target", "double").add("_taken", "long")
-    mixed = dealt.groupBy("_shard").applyInArrow(_take(seed, False), schema)
+    mixed = dealt.groupBy("_shard").applyInArrow(_take(False), schema)
     empty = aimed.where("_size = 0").withColumn("_taken", F.lit(0).cast("long"))
-    return mixed.unionByName(empty).select("doc_id", *[F.col(f"_{c}").alias(c) for c in ("size", "source_size", "target", "taken")])
+    return mixed.unionByName(empty.select(*schema.names)).select(
+        "doc_id", *[F.col(f"_{c}").alias(c) for c in ("size", "source_size", "target", "taken")])
 
 
 def mixed_documents(spark: SparkSession, base: str) -> DataFrame:

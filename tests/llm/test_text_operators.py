@@ -130,6 +130,14 @@ def test_mix_meets_targets_and_keeps_whole_texts(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_short_texts_of_a_small_source_reach_their_target(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD_WORDS", 500)
+    texts = [(i, prose(i, 100), "large", "") for i in range(100)] + [(1000 + i, prose(i, 5), "small", "") for i in range(30)]
+    rows = mixing.mix_sources(spark.createDataFrame(texts, DOCS)).collect()
+    for size, target in {(r.source_size, r.target) for r in rows}:
+        assert abs(sum(r.taken for r in rows if r.source_size == size) - target) <= mixing.BLOCK_WORDS
+
+
 def test_passages_shared_by_documents(spark):
     shared = prose(9, 60)
     texts = [(100 + i, " ".join([prose(20 + i, 30 * i), *([shared] if i % 2 else []), prose(60 + i, 70)])) for i in range(12)]
