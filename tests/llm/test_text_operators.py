@@ -148,6 +148,17 @@ def test_passages_shared_by_documents(spark):
         assert shared in " ".join(text[r.doc_id].split()[r.first_word : r.last_word + 1])
 
 
+def test_nearly_all_changed_copies_are_found(spark):
+    texts = []
+    for i in range(3000):
+        one = prose(10_000 + i, 91)
+        other = one.split()
+        other[45] = "changed"
+        texts += [(2 * i, one), (2 * i + 1, " ".join(other))]
+    found = {r.doc_id // 2 for r in passages.repeated_passages(documents(spark, texts)).collect()}
+    assert len(found) >= 2998
+
+
 def test_windows_hold_their_smallest_hash():
     hashes = np.random.default_rng(1).integers(0, 50, 300).astype(np.uint64)
     found = passages.cartesian_windows(hashes, 10)
