@@ -311,7 +311,8 @@ def write_archive(docs: DataFrame, tokenizer: str, folder: str) -> tuple[DataFra
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    ordered = rows.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id")
+    order = ["doc_id", F.xxhash64("text")]  # texts of one doc_id may go to several tasks
+    ordered = rows.repartitionByRange(parts, *order).sortWithinPartitions(*order)
     placed = ordered.select(F.monotonically_increasing_id().alias("place"), "doc_id", "text")
     coded = saved(placed.mapInArrow(_encoded(tokenizer), "place long, doc_id long, ids binary"), folder, "ids")
     counts = np.zeros(1 << 16, np.int64)

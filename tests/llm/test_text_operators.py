@@ -198,6 +198,12 @@ def test_token_archive_round_trip(spark, scratch_dir):
         start += r.n_tokens
 
 
+def test_texts_of_one_id_are_archived_by_several_tasks(spark, scratch_dir):
+    docs = documents(spark, [(None, prose(i, 20)) for i in range(200)])
+    manifest, _ = token_archive.write_archive(docs, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", scratch_dir)
+    assert len({r.place >> 33 for r in manifest.collect()}) > 1
+
+
 def test_blocks_decode_from_any_checkpoint():
     ids = np.random.default_rng(3).zipf(1.3, 1_300_000).clip(0, 50_000).astype(np.uint16)
     table = token_archive.frequency_table(np.bincount(ids, minlength=1 << 16))
