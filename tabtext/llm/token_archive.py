@@ -66,22 +66,21 @@ class Tokenizer:
 
     The vocabulary splits a text before every single space that stands between
     other characters, so the parts can be encoded apart. Texts with longer runs
-    of white space around a space are encoded whole.
+    of white space around a space, or with a special token written out, are encoded whole.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the tasks of an executor already share its cores
         from tokenizers import Tokenizer as Loaded
 
-        self.plain, self.parted = Loaded.from_file(path), Loaded.from_file(path)
-        self.plain.encode_special_tokens = True
-        self.parted.encode_special_tokens = False
-        special = min(self.parted.get_added_tokens_decoder().items())
-        self.mark_id, self.mark = special[0], special[1].content
+        self.library = Loaded.from_file(path)
+        added = sorted(self.library.get_added_tokens_decoder().items())
+        self.special = [token.content for _, token in added]
+        self.mark_id, self.mark = added[0][0], self.special[0]
         self.memo: dict[str, bytes] = {}
 
     def whole(self, text: str) -> bytes:
-        return np.array(self.plain.encode(text, add_special_tokens=False).ids, np.uint16).tobytes()
+        return np.array(self.library.encode(text, add_special_tokens=False).ids, np.uint16).tobytes()
 
     def _part(self, part: str) -> bytes:
         """Ids of a part that the split pattern leaves whole."""
@@ -91,7 +90,7 @@ class Tokenizer:
                 spelled = part.replace(" ", _SPACE_LETTER)
             else:
                 spelled = part.encode("utf-8", "surrogatepass").decode("latin-1").translate(_BYTE_LETTERS)
-            known = self.memo[part] = array("H", [x.id for x in self.plain.model.tokenize(spelled)]).tobytes()
+            known = self.memo[part] = array("H", [x.id for x in self.library.model.tokenize(spelled)]).tobytes()
         return known
 
     def _learn(self, words: list[str]) -> None:
@@ -112,12 +111,12 @@ class Tokenizer:
                 self.memo[w] = ids + self._part(plain[3]) if plain[3] else ids
             else:
                 new.append(w)
-        for w in [w for w in new if self.mark in w or not w]:
-            self.memo[w] = self.whole(w)
-        new = [w for w in new if w not in self.memo]
+        if "" in new:
+            self.memo[""] = b""
+            new.remove("")
         for k in range(0, len(new), 4096):
             some = new[k : k + 4096]
-            ids = np.array(self.parted.encode(self.mark.join(some), add_special_tokens=False).ids, np.int64)
+            ids = np.array(self.library.encode(self.mark.join(some), add_special_tokens=False).ids, np.int64)
             cuts = [-1, *np.flatnonzero(ids == self.mark_id).tolist(), len(ids)]
             coded = ids.astype(np.uint16).tobytes()
             self.memo.update((w, coded[2 * a + 2 : 2 * b]) for w, a, b in zip(some, cuts, cuts[1:]))
@@ -125,7 +124,10 @@ class Tokenizer:
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """Ids of each text; null counts as empty."""
         texts = pc.fill_null(texts, "")
-        odd = pc.match_substring_regex(texts, f" [{_WHITE}]| $").to_numpy(zero_copy_only=False)
+        odd = pc.match_substring_regex(texts, f" [{_WHITE}]| $")
+        for token in self.special:
+            odd = pc.or_(odd, pc.match_substring(texts, token))
+        odd = odd.to_numpy(zero_copy_only=False)
         # Words after the first keep the space before them.
         lists = pc.split_pattern(pc.if_else(pa.array(odd), "", texts), " ")
         sizes = pc.list_value_length(lists).to_numpy(zero_copy_only=False)

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from tokenizers import Tokenizer
 
 from tabtext.llm import decontamination, mixing, passages, simhash, token_archive, token_counts, toxicity, words
 
@@ -187,10 +188,10 @@ def test_token_archive_round_trip(spark, scratch_dir):
     odd = ["a  b \n c", " lead", "trail ", "<|endoftext|> x", "it's  o'clock...", "café ½² \U0001f642!"]
     docs = documents(spark, [*ODD, *((20 + i, t) for i, t in enumerate(odd))])
     rows = token_archive.read_archive(*token_archive.write_archive(docs, path, scratch_dir)).orderBy("start").collect()
-    coder, start = token_archive.Tokenizer(path), 0
+    library, start = Tokenizer.from_file(path), 0
     wanted = []
     for r in docs.collect():
-        ids = np.append(np.frombuffer(coder.whole(r.text or ""), np.uint16), token_archive.END_ID).astype("<u4")
+        ids = np.array([*library.encode(r.text or "", add_special_tokens=False).ids, token_archive.END_ID], "<u4")
         wanted.append((-1 if r.doc_id is None else r.doc_id, len(ids), zlib.crc32(ids.tobytes())))
     assert sorted(wanted) == sorted((-1 if r.doc_id is None else r.doc_id, r.n_tokens, r.ids_crc32) for r in rows)
     for r in rows:
@@ -198,6 +199,15 @@ def test_token_archive_round_trip(spark, scratch_dir):
         start += r.n_tokens
 
 
+def test_ids_equal_the_library_on_random_texts():
+    path = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
+    coder, library, rng = token_archive.Tokenizer(path), Tokenizer.from_file(path), random.Random(6)
+    bits = ["<|endoftext|>", "<|endof", "text|>", " ", " ", "\n", "it's", "'", "Word", "ümlaut", "12", "...", "x", "\u3000", "\U0001f642", "'re", "_"]
+    texts = ["".join(rng.choices(bits, k=rng.randint(0, 12))) for _ in range(5000)]
+    wanted = [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+    assert [x.tolist() for x in coder.encode(pa.array(texts))] == wanted
+
+
 def test_texts_of_one_id_are_archived_by_several_tasks(spark, scratch_dir):
     docs = documents(spark, [(None, prose(i, 20)) for i in range(200)])
     manifest, _ = token_archive.write_archive(docs, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", scratch_dir)
@@ -218,7 +228,7 @@ def test_blocks_decode_from_any_checkpoint():
 
 
 def test_piece_counts_equal_the_tokenizer():
-    from tokenizers import Tokenizer, models, pre_tokenizers
+    from tokenizers import models, pre_tokenizers
 
     rng = random.Random(4)
     pieces = {"".join(rng.choices("abc▁", k=rng.randint(1, 4))).replace("▁", "") or "a" for _ in range(40)}
