@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabtext.sources import movies as mv
-from tabtext.sources.catalog import declare_table, load_files, replace_folder
+from tabtext.sources.catalog import load_files, merge_loads
 from tabtext.sources.tables import read_table
 
 DATABASE = "movies"
@@ -163,12 +163,9 @@ def current_ratings(ratings: DataFrame) -> DataFrame:
 
 
 def ratings_upsert(spark: SparkSession, base: str) -> DataFrame:
-    """Merge loaded ratings into ``movies.ratings_current`` keyed by tconst;
-    rebuilding from the same loads gives the same rows."""
-    current = current_ratings(_load(spark, base, mv.RATINGS))
-    columns = {"tconst": "STRING", "averageRating": "FLOAT", "numVotes": "INT", "source_file": "STRING"}
-    full = declare_table(spark, DATABASE, "ratings_current", columns, ["load_folder"])
-    return replace_folder(current, full, base).select(*columns)
+    """Load the ratings files and merge new ones into the table keyed by tconst."""
+    _load(spark, base, mv.RATINGS)
+    return merge_loads(spark, mv.RATINGS, base, DATABASE).select("tconst", "averageRating", "numVotes", "source_file")
 
 
 def _rows(spark: SparkSession, base: str, table: mv.MovieTable) -> DataFrame:

@@ -54,6 +54,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
 
 
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names in a folder, on any file system Spark reads; none if it doesn't exist."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    system = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [entry.getPath().getName() for entry in system.listStatus(target)] if system.exists(target) else []
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file in one step; an existing one is an error."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if not target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).createNewFile(target):
+        raise FileExistsError(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the shared folder, so values
     computed once (ids, sort positions) are not recomputed differently after

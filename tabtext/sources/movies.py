@@ -82,11 +82,17 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return lines.where((F.col("line_no") != 1) & (F.col("line") != ""))
 
 
-def table_rows(lines: DataFrame, table: MovieTable, lineage: bool = True) -> DataFrame:
-    """Typed rows of the accepted files of ``table``; with ``lineage`` also
-    ``load_file`` and ``load_line`` (the landed file and line)."""
+def accepted_files(lines: DataFrame, table: MovieTable) -> DataFrame:
+    """``file_name`` of the files in the table's folder that have its header."""
     in_folder = lines.where(F.col("file_name").startswith(table.folder + "/"))
-    accepted = file_status(in_folder).where("accepted").select("file_name")
+    return file_status(in_folder).where("accepted").select("file_name")
+
+
+def table_rows(lines: DataFrame, table: MovieTable, lineage: bool = True, files: DataFrame | None = None) -> DataFrame:
+    """Typed rows of ``files`` (default: all accepted files of ``table``); with
+    ``lineage`` also ``load_file`` and ``load_line`` (the landed file and line)."""
+    in_folder = lines.where(F.col("file_name").startswith(table.folder + "/"))
+    accepted = accepted_files(lines, table) if files is None else files
     rows = data_lines(in_folder).join(accepted, "file_name", "left_semi").withColumn("_f", split_fields("line", "\t"))
     cols = [_value(field(F.col("_f"), i), t).alias(c) for i, (c, t) in enumerate(table.columns)]
     extra = [F.col("file_name").alias("load_file"), F.col("line_no").alias("load_line")] if lineage else []
