@@ -13,6 +13,7 @@ from tabtext.functions.blocklist import BLOCKED_WORDS
 from tabtext.functions.stopwords import ENGLISH_STOP_WORDS
 from tabtext.operators import features as feat
 from tabtext.operators import text as tx
+from tabtext.operators.feed import FEED_LABELS
 from tabtext.operators.relational import add_row_ids
 from tabtext.operators.stats import target_correlations
 from tabtext.session import materialize
@@ -39,6 +40,11 @@ FROM f WHERE NOT (len(f) = 9 AND f[3] IN ('0','1') AND f[4] IN ('0','1') AND f[5
   AND f[7] IN ('0','1') AND f[8] IN ('0','1') AND f[9] IN ('0','1'))
 """
 
+COMMENT_LANGUAGE_MIX_SQL = f"""
+WITH r AS ({COMMENT_LINE_RECORDS_SQL.replace("f[1] AS comment", "f[6] AS language")})
+SELECT language, count(*) AS comments, {", ".join(f"avg({x}) AS {x}_share" for x in FEED_LABELS)} FROM r GROUP BY language
+"""
+
 KEYED_SPLIT_SQL = f"""
 WITH r AS ({COMMENT_LINE_RECORDS_SQL})
 SELECT file_name, line_no,
@@ -234,6 +240,12 @@ def keyed_split(spark: SparkSession, base: str, seed: int = 42, train_share: flo
     return feat.keyed_split(comment_line_records(spark, base).select(*KEYS), KEYS, seed, train_share)
 
 
+def comment_language_mix(spark: SparkSession, base: str) -> DataFrame:
+    """Records and share of each label per language code."""
+    records = src.comment_line_records(read_table(spark, base, "comment_lines"), with_language=True)
+    return records.groupBy("language").agg(F.count("*").alias("comments"), *[F.avg(x).alias(f"{x}_share") for x in FEED_LABELS])
+
+
 def label_correlations(spark: SparkSession, base: str) -> DataFrame:
     """Pearson correlation of each label with toxic."""
     return target_correlations(comment_line_records(spark, base), "toxic", LABELS, key="label_name")
@@ -302,3 +314,10 @@ def classify_comment_labels(spark: SparkSession, base: str) -> DataFrame:
     from tabtext.plans import comment_models
 
     return comment_models.classify_labels(comment_line_records(spark, base))
+
+
+def toxic_penalty_search(spark: SparkSession, base: str) -> DataFrame:
+    """Cross-validated scores of the toxic text model for several penalties."""
+    from tabtext.plans import comment_models
+
+    return comment_models.penalty_search(comment_line_records(spark, base))

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tabtext.functions.text import letter_words, whitespace_tokens
 from tabtext.operators import feed as fd
+from tabtext.operators.ranking import exact_medians
+from tabtext.operators.sessions import burst_starts
 from tabtext.operators.text import word_counts
 from tabtext.session import materialize
 from tabtext.sources.tables import read_table
@@ -134,6 +136,25 @@ FROM ({COMMENT_WORD_COUNT_SQL})
 """
 
 
+PAGE_BURST_SESSIONS_SQL = """
+WITH d AS (SELECT DISTINCT comment_id, page_id, author, posted_at FROM comments WHERE revision = 1),
+n AS (SELECT *, coalesce(posted_at - lag(posted_at) OVER w > INTERVAL 30 MINUTE, true) AS new FROM d WINDOW w AS (PARTITION BY page_id ORDER BY posted_at)),
+b AS (SELECT *, sum(new::INT) OVER (PARTITION BY page_id ORDER BY posted_at, comment_id) AS k,
+        max(CASE WHEN new THEN posted_at END) OVER (PARTITION BY page_id ORDER BY posted_at) AS burst_start FROM n)
+SELECT page_id, burst_start, max(posted_at) AS burst_end, count(*) AS comments, count(DISTINCT author) AS authors
+FROM b GROUP BY page_id, burst_start
+"""
+
+MODERATOR_FIX_LATENCY_SQL = """
+WITH a AS (SELECT comment_id, min(received_at) AS arrived FROM comments GROUP BY comment_id),
+f AS (SELECT DISTINCT fix_id, comment_id, fixed_at, moderator FROM label_fixes),
+d AS (SELECT moderator, epoch_us(fixed_at) - epoch_us(arrived) AS delay FROM f JOIN a USING (comment_id))
+SELECT moderator, count(*) AS fixes, avg(delay) / 1e6 AS avg_delay_seconds, median(delay) / 1e6 AS median_delay_seconds,
+  max(delay) / 1e6 AS max_delay_seconds
+FROM d GROUP BY moderator
+"""
+
+
 def comments(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "comments")
 
@@ -186,6 +207,42 @@ def page_daily_activity(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def page_burst_sessions(spark: SparkSession, base: str, gap_seconds: float = 1800.0) -> DataFrame:
+    """Bursts of new comments per page: a pause of more than ``gap_seconds`` ends one."""
+    new = comments(spark, base).where("revision = 1").select("comment_id", "page_id", "author", "posted_at").dropDuplicates(["comment_id"])
+    return burst_starts(new, "page_id", "posted_at", gap_seconds).groupBy("page_id", "burst_start").agg(
+        F.max("posted_at").alias("burst_end"), F.count("*").alias("comments"), F.count_distinct("author").alias("authors"))
+
+
+def moderator_fix_latency(spark: SparkSession, base: str) -> DataFrame:
+    """Per moderator: corrections, and mean, median and largest delay since the comment arrived."""
+    arrived = comments(spark, base).groupBy("comment_id").agg(F.min("received_at").alias("arrived"))
+    fixes = label_fixes(spark, base).dropDuplicates(["fix_id"]).select("comment_id", "moderator", "fixed_at")
+    delay = F.unix_micros("fixed_at") - F.unix_micros("arrived")
+    delays = materialize(fixes.join(arrived, "comment_id").select("moderator", delay.alias("delay")))
+    medians = exact_medians(delays, "moderator", "delay").select(F.col("moderator").alias("of"), "median")
+    # Whole microseconds are summed as decimals, so the mean doesn't depend on their order.
+    mean = F.sum(F.col("delay").cast("decimal(38,0)")).cast("double") / F.count("*")
+    totals = delays.groupBy("moderator").agg(F.count("*").alias("fixes"), mean.alias("mean"), F.max("delay").alias("longest"))
+    return totals.join(medians, F.col("moderator").eqNullSafe(F.col("of"))).select(
+        "moderator", "fixes", (F.col("mean") / 1e6).alias("avg_delay_seconds"), (F.col("median") / 1e6).alias("median_delay_seconds"),
+        (F.col("longest") / 1e6).alias("max_delay_seconds"))
+
+
+def predict_missing_labels(spark: SparkSession, base: str) -> DataFrame:
+    """Predictions for every current label of the feed that is missing, from
+    models trained on the labelled comment files."""
+    from tabtext.plans.comment_models import predict_labels
+    from tabtext.sources.comment_files import comment_line_records
+
+    unset = F.array_compact(F.array(*[F.when(F.col(label).isNull(), F.lit(label)) for label in LABELS]))
+    missing = _current(spark, base).select("comment_id", "comment_text", unset.alias("missing")).where(F.size("missing") > 0)
+    missing = materialize(missing)
+    records = comment_line_records(read_table(spark, base, "comment_lines"))
+    return predict_labels(records, missing, "comment_id", "comment_text").join(missing.select("comment_id", "missing"), "comment_id").where(
+        F.array_contains("missing", F.col("label_name"))).drop("missing")
+
+
 def _current(spark: SparkSession, base: str) -> DataFrame:
     return fd.current_comments(comments(spark, base), label_fixes(spark, base))
 

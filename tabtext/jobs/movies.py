@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tabtext.operators.relational import merge_last_rows
 from tabtext.sources import movies as mv
 from tabtext.sources.catalog import load_files, merge_loads
 from tabtext.sources.tables import read_table
@@ -48,6 +49,14 @@ SELECT tconst, arg_max(averageRating, (load_file, load_line)) AS averageRating,
 FROM ({_rows_sql(mv.RATINGS)}) GROUP BY tconst
 """
 
+MOVIE_CATALOG_SQL = "SELECT coalesce(t.tconst, c.tconst, r.tconst) AS tconst, * EXCLUDE (tconst, load_file, load_line, n), \
+t.n IS NOT NULL AS has_title, c.n IS NOT NULL AS has_crew, r.n IS NOT NULL AS has_rating FROM " + " FULL JOIN ".join(
+    f"""(SELECT *, 1 AS n FROM ({_rows_sql(table)}) WHERE tconst IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY tconst ORDER BY load_file COLLATE "C" DESC, load_line DESC) = 1) {name}{on}"""
+    for name, table, on in (("t", mv.TITLES, ""), ("c", mv.CREW, " ON t.tconst = c.tconst"),
+                            ("r", mv.RATINGS, " ON r.tconst = coalesce(t.tconst, c.tconst)"))
+)
+
 _GENRES_SQL = f"""
 SELECT t.tconst, t.primaryTitle, unnest(string_split(t.genres, ',')) AS genre FROM ({LOAD_TITLES_SQL}) t
 WHERE t.genres IS NOT NULL
@@ -177,6 +186,14 @@ def _current_ratings(spark: SparkSession, base: str) -> DataFrame:
     return current_ratings(_rows(spark, base, mv.RATINGS))
 
 
+def movie_catalog(spark: SparkSession, base: str) -> DataFrame:
+    """Titles, crew and ratings side by side, a row per title found in any of them."""
+    sources = {f"has_{name}": _rows(spark, base, table) for name, table in (("title", mv.TITLES), ("crew", mv.CREW), ("rating", mv.RATINGS))}
+    merged = merge_last_rows(sources, "tconst", ["load_file", "load_line"])
+    values = [F.col(f"{name}.{c}") for name, df in sources.items() for c in df.columns if c not in ("tconst", "load_file", "load_line")]
+    return merged.select("tconst", *values, *[F.col(name).isNotNull().alias(name) for name in sources])
+
+
 def _titles_with_genres(spark: SparkSession, base: str) -> DataFrame:
     genre = F.explode(F.split(F.col("genres"), ",", -1))
     return _rows(spark, base, mv.TITLES).select("tconst", "primaryTitle", genre.alias("genre"))

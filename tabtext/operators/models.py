@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import HashingTF, IDF, VectorAssembler
+from pyspark.ml.feature import IDF, HashingTF, IDFModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -17,13 +17,20 @@ from pyspark.sql import functions as F
 from tabtext.operators.features import terms_of
 
 
-def tfidf_vectors(cleaned: DataFrame, num_buckets: int = 1000, output: str = "text_features") -> DataFrame:
-    """Add a sparse TF-IDF vector of the cleaned text: HashingTF (MurmurHash3,
-    same buckets as the long form) and IDF fitted on every given row."""
+def _term_counts(cleaned: DataFrame, num_buckets: int) -> DataFrame:
     terms = cleaned.withColumn("_terms", terms_of())
-    tf = HashingTF(inputCol="_terms", outputCol="_tf", numFeatures=num_buckets).transform(terms)
-    idf = IDF(inputCol="_tf", outputCol=output, minDocFreq=0).fit(tf)
-    return idf.transform(tf).drop("_terms", "_tf")
+    return HashingTF(inputCol="_terms", outputCol="_tf", numFeatures=num_buckets).transform(terms).drop("_terms")
+
+
+def fit_bucket_weights(cleaned: DataFrame, num_buckets: int = 1000) -> IDFModel:
+    """Weight of every hash bucket, from all given rows; there must be one."""
+    return IDF(inputCol="_tf", minDocFreq=0).fit(_term_counts(cleaned, num_buckets))
+
+
+def tfidf_vectors(cleaned: DataFrame, weights: IDFModel, output: str = "text_features") -> DataFrame:
+    """Add a sparse TF-IDF vector of the cleaned text: HashingTF (MurmurHash3,
+    same buckets as the long form) times the given bucket weights."""
+    return weights.setOutputCol(output).transform(_term_counts(cleaned, len(weights.idf))).drop("_tf")
 
 
 def assemble(df: DataFrame, inputs: list[str], output: str = "features") -> DataFrame:
@@ -33,7 +40,7 @@ def assemble(df: DataFrame, inputs: list[str], output: str = "features") -> Data
 
 def fit_logistic(train: DataFrame, label: str = "label", features: str = "features", max_iter: int = 100,
                  tol: float = 1e-6, reg_param: float = 0.0):
-    """Unpenalised logistic regression with intercept."""
+    """Logistic regression with intercept; ``reg_param`` weighs a penalty on squared coefficients."""
     return LogisticRegression(featuresCol=features, labelCol=label, maxIter=max_iter, tol=tol,
                               regParam=reg_param, threshold=0.5).fit(train)
 

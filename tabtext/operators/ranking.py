@@ -39,3 +39,16 @@ def dense_positions(df: DataFrame, order: str | list[str], name: str = "position
     return ranked.join(F.broadcast(offsets), "_part").withColumn(
         name, (F.col("_off") + F.col("_idx") + 1).cast("bigint")
     ).drop("_mid", "_part", "_idx", "_off")
+
+
+def exact_medians(df: DataFrame, key: str, value: str, name: str = "median") -> DataFrame:
+    """``key`` and the exact median of ``value`` for every key, a null key included.
+
+    All rows are put in order of key and value in parallel, so the middle rows of a
+    key are known by position and no task holds all values of a key. Null values
+    don't count. Of an even number of values, the median is the mean of the middle two."""
+    ranked = dense_positions(df.where(F.col(value).isNotNull()).select(key, value), [key, value], "_at")
+    spans = ranked.groupBy(F.col(key).alias("_key")).agg(F.min("_at").alias("_first"), F.count("*").alias("_n"))
+    low, high = (F.col("_first") + F.floor((F.col("_n") - k) / 2) for k in (1, 0))
+    middle = ranked.join(spans, F.col(key).eqNullSafe(F.col("_key"))).where((F.col("_at") == low) | (F.col("_at") == high))
+    return middle.groupBy(key).agg(F.avg(value).alias(name))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,20 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, fact_key: str, lookup_key:
     return facts.join(lookup, facts[fact_key] == lookup[lookup_key], how)
 
 
+def merge_last_rows(sources: dict[str, DataFrame], key: str, order: list[str]) -> DataFrame:
+    """One row per ``key`` found in any source, with a struct column per source:
+    its last row of that key in ``order``, taken whole, or NULL where it has none.
+
+    Works like a full outer join of the sources' last rows, but in one aggregate, so
+    rows are reduced before the only shuffle. Rows with a null key are left out."""
+    parts = [
+        df.where(F.col(key).isNotNull()).select(key, F.struct(*order, *[c for c in df.columns if c not in (key, *order)]).alias(name))
+        for name, df in sources.items()
+    ]
+    every = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return every.groupBy(key).agg(*[F.max(name).alias(name) for name in sources])
+
+
 def register_view(df: DataFrame, name: str, replace: bool = False) -> None:
     """Name a DataFrame for SQL; an existing name is an error unless ``replace``."""
     if replace:

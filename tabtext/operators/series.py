@@ -38,6 +38,25 @@ def power_sums(df: DataFrame, column: str, powers: tuple[int, ...] = (1, 2, 3))
     ])
 
 
+def exact_folds(df: DataFrame, column: str) -> DataFrame:
+    """One row of sums over an integer column: ``total``, ``total_squares`` and
+    ``total_cubes``, and for the even squares ``even_squares`` (how many) and
+    ``total_even_squares``.
+
+    Powers and their sums are decimals of 38 digits, so they don't overflow where
+    64-bit integers would. Nulls don't count; without numbers every column is 0."""
+    c = F.col(column).cast("decimal(19,0)")
+    square = power(c, 2).cast("decimal(38,0)")
+    even = F.col(column) % 2 == 0  # a square is even if its root is
+
+    def total(values: Column) -> Column:
+        return F.coalesce(F.sum(values), F.lit(0)).cast("decimal(38,0)")
+
+    return df.agg(
+        total(c).cast("bigint").alias("total"), total(square).alias("total_squares"), total(square * c).alias("total_cubes"),
+        F.count_if(even).alias("even_squares"), total(F.when(even, square)).alias("total_even_squares"))
+
+
 def number_range(spark, start: int, end: int) -> DataFrame:
     """Distributed integers ``start`` <= id < ``end``."""
     return spark.range(start, end)

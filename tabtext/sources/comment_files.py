@@ -16,6 +16,7 @@ from tabtext.functions.parse import field, split_fields, without_trailing_cr
 LABELS = ["identity_hate", "insult", "obscene", "severe_toxic", "threat", "toxic"]
 # Position of each label among the nine fields of a line.
 LABEL_POSITIONS = {"identity_hate": 2, "insult": 3, "obscene": 4, "severe_toxic": 6, "threat": 7, "toxic": 8}
+LANGUAGE_POSITION = 5
 HEADER_PREFIX = "comment_text,"
 
 
@@ -33,13 +34,15 @@ def _candidates(lines: DataFrame) -> DataFrame:
     return rows.withColumn("_ok", (F.col("_n") == 9) & labels_ok)
 
 
-def comment_line_records(lines: DataFrame) -> DataFrame:
-    """Lines that are valid records: the comment and six 0/1 labels."""
+def comment_line_records(lines: DataFrame, with_language: bool = False) -> DataFrame:
+    """Lines that are valid records: the comment and six 0/1 labels, and with
+    ``with_language`` also the ``language`` code as written."""
     rows = _candidates(lines).where("_ok")
     return rows.select(
         "file_name",
         "line_no",
         field(F.col("_f"), 0).alias("comment"),
+        *([field(F.col("_f"), LANGUAGE_POSITION).alias("language")] if with_language else []),
         *[field(F.col("_f"), p).cast("int").alias(n) for n, p in LABEL_POSITIONS.items()],
     )
 

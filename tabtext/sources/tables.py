@@ -13,3 +13,10 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read table ``name`` stored under ``base``; filters and projections
     applied later are pushed into the Parquet scan by Catalyst."""
     return spark.read.parquet(table_path(base, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Rows dealt out evenly if the table is stored in fewer parts than the cluster
+    has cores, so that costly work on its texts isn't left to a few tasks."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

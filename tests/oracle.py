@@ -9,7 +9,7 @@ import duckdb
 
 TABLES = [
     "comments", "label_fixes", "comment_lines", "car_lines", "staff_lines", "departments", "ad_lines",
-    "movie_lines", "documents", "labels",
+    "movie_lines", "documents", "labels", "part",
 ]
 
 

@@ -48,7 +48,7 @@ def test_long_form_equals_spark_ml_vectors(spark):
     cleaned = _cleaned(spark)
     b = feat.term_buckets(cleaned, KEYS, 20)
     weights = {(r.k, r.bucket): r.weight for r in feat.tf_idf(b, feat.idf_weights(spark, b, 4, 20), KEYS).collect()}
-    for r in ml.tfidf_vectors(cleaned, 20).collect():
+    for r in ml.tfidf_vectors(cleaned, ml.fit_bucket_weights(cleaned, 20)).collect():
         vec = r.text_features
         assert {(r.k, int(i)): v for i, v in zip(vec.indices, vec.values)} == {
             key: v for key, v in weights.items() if key[0] == r.k
