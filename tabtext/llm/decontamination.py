@@ -1,7 +1,8 @@
 """Find documents that hold benchmark items, also with other numbers and names.
 
 Texts are reduced to templates: numbers, units of measure and names become
-typed placeholders, all else stays a lower-cased word. A capitalised word that
+typed placeholders, all else stays a lower-cased word. Names of several words and
+numbers written in several words count as one. A capitalised word that
 opens a sentence may be a name or not, so it is read both ways. Windows of five
 template words are matched by hash. Matches of one item along one alignment count only
 if their placeholders can be filled consistently: equal values of the item must
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabtext.llm.membership import bit_map, may_hold
-from tabtext.llm.storage import run_folder, saved
+from tabtext.llm.storage import run_folder, saved, unused_name
 from tabtext.llm.words import per_word, rolling_hash, slices, split_words
 from tabtext.sources.tables import read_table
 
@@ -31,6 +32,10 @@ UNITS = frozenset("""mm cm m km inch inches foot feet yard yards mile miles mg g
     ml l liter liters litre litres gallon gallons second seconds minute minutes hour hours day days week weeks month months
     year years dollar dollars cent cents euro euros usd eur degree degrees percent mph kmh""".split())
 
+#: Words that numbers are written with.
+NUMBER_WORDS = frozenset("""zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
+    seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion""".split())
+
 #: Words that open sentences and are never names.
 OPENERS = frozenset("""a about above according across after again all along also although always among an and another any anyone
     are as at because before behind below besides between both but by can could did do does during each either even every everyone
@@ -54,20 +59,35 @@ def _template(words: np.ndarray, slots: np.ndarray) -> int:
     return xxhash.xxh64_intdigest(np.stack([words, first[which].astype(np.uint64)]).tobytes())
 
 
-def _classify(word: str) -> tuple[int, int, bool, bool]:
-    """Hash of the word's core, its kind, whether it ends a sentence, and whether it may be a name where it opens one."""
+def _classify(word: str) -> tuple[int, int, bool, bool, bool, bool]:
+    """Hash of the word's core, its kind, whether it ends a sentence, whether it may be a name
+    where it opens one, whether a sign after it parts it from the next word, and whether it spells a number."""
     core = _EDGES.sub("", word)
     ends = word.rstrip("\"')]»”’").endswith((".", "!", "?", ":"))
     low = core.lower()
+    spelled = bool(core) and NUMBER_WORDS.issuperset(low.split("-"))
     if not core:
         kind = _NOTHING
-    elif _NUMBER.fullmatch(core):
+    elif spelled or _NUMBER.fullmatch(core):
         kind = _NUM
     elif low in UNITS:
         kind = _UNIT
     else:
         kind = _NAME if core[0].isupper() else _LITERAL
-    return xxhash.xxh64_intdigest(low) | 1, kind, ends, kind == _NAME and low not in OPENERS
+    return xxhash.xxh64_intdigest(low) | 1, kind, ends, kind == _NAME and low not in OPENERS, not word[-1].isalnum(), spelled
+
+
+def _joined(value: np.ndarray, kind: np.ndarray, either: np.ndarray, spelled: np.ndarray, apart: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Make one word of every name and of every spelled number; ``apart`` flags words that
+    don't belong to the one before. Returns the places of first words, and value, kind and ``either`` there."""
+    named = kind == _NAME
+    more = np.zeros(len(kind), bool)
+    more[1:] = (named[1:] & (named[:-1] | either[:-1]) | spelled[1:] & spelled[:-1]) & ~apart[1:]
+    first = np.flatnonzero(~more)
+    rank = np.arange(len(kind)) - np.repeat(first, np.diff(np.append(first, len(kind))))
+    whole = np.add.reduceat(value * (2 * rank + 1).astype(np.uint64), first)
+    opened = either[first] & np.append(more[1:], False)[first]  # a name follows, so the opening word is part of it
+    return first, whole, np.where(opened, _NAME, kind[first]), either[first] & ~opened
 
 
 def _readings(template: np.ndarray, either: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, list[int]]]:
@@ -105,8 +125,15 @@ def _windows(lookup: np.ndarray | None):
             opens[1:] = ends[:-1] | (owner[1:] != owner[:-1])
             either = np.array([x[3] for x in known], bool)[words.codes] & opens
             kind[(kind == _NAME) & opens] = _LITERAL
+            closes = np.array([x[4] for x in known], bool)[words.codes]
+            spelled = np.array([x[5] for x in known], bool)[words.codes]
+            apart = np.ones(len(kind), bool)
+            apart[1:] = closes[:-1] | (owner[1:] != owner[:-1])
             full = kind != _NOTHING
-            value, kind, owner, either = value[full], kind[full], owner[full], either[full]
+            if full.sum() < WINDOW:
+                continue
+            first, value, kind, either = _joined(value[full], kind[full], either[full], spelled[full], apart[full])
+            owner = owner[full][first]
             if len(kind) < WINDOW:
                 continue
             template = np.where(kind == _LITERAL, value, _PLACEHOLDERS[kind])
@@ -140,15 +167,17 @@ def _windows(lookup: np.ndarray | None):
 
 
 def _items(benchmark: DataFrame) -> DataFrame:
-    """Distinct template windows of each item, in all readings: the first of equal ones. Of items
-    with one template and the same slots equal, the one with the smallest id stands for all."""
-    rows = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("long").alias("key"), "text")
-    windows = rows.dropDuplicates(["key"]).mapInArrow(_windows(None), _ROW + ", template long, common long")
+    """Distinct template windows of each item, in all readings: the first of equal ones. Items with
+    equal texts are one. Of items with one template and the same slots equal, the one with the smallest id stands for all."""
+    texts = benchmark.where("text is not null").groupBy(F.xxhash64("text").alias("key")).agg(
+        F.min(F.col("item_id").cast("long")).alias("item_id"), F.first("text").alias("text"))
+    windows = texts.select("key", "text").mapInArrow(_windows(None), _ROW + ", template long, common long")
     first = windows.groupBy("key", "template", "common").agg(F.min("position").alias("position"))
-    template = first.groupBy("key", "template").agg(F.count("*").alias("of"))
-    chosen = template.groupBy("template").agg(F.min(F.struct("key", "of")).alias("one")).select("one.*")
+    template = first.groupBy("key", "template").agg(F.count("*").alias("of")).join(texts.select("key", "item_id"), "key")
+    least = F.min(F.struct(F.col("item_id").isNull().alias("unnamed"), "item_id", "key", "of"))
+    chosen = template.groupBy("template").agg(least.alias("one")).select("one.key", "one.item_id", "one.of")
     return windows.join(first.select("key", "position"), ["key", "position"]).join(chosen, "key").select(
-        F.col("key").alias("item_id"), "window", F.col("position").alias("item_position"), F.col("slots").alias("item_slots"), "of")
+        F.col("key").alias("item"), "item_id", "window", F.col("position").alias("item_position"), F.col("slots").alias("item_slots"), "of")
 
 
 def contaminated_texts(docs: DataFrame, benchmark: DataFrame, share: float = 0.8) -> DataFrame:
@@ -156,18 +185,18 @@ def contaminated_texts(docs: DataFrame, benchmark: DataFrame, share: float = 0.8
 
     Returns ``key`` (the ``xxhash64`` of the text), ``item_ids`` and ``overlap``,
     the largest share found. Items of one template with the same slots equal are
-    reported as the one with the smallest id. Null texts, items with a null id and items without a full
-    window of template words match nothing.
+    reported as the one with the smallest id; ids may be null or shared by different items, and null ones
+    aren't listed. Null texts and items without a full window of template words match nothing.
     """
     items = saved(_items(benchmark), run_folder(docs.sparkSession, "decontamination"), "items")
     texts = docs.where("text is not null").select(F.xxhash64("text").alias("key"), "text")
     found = texts.mapInArrow(_windows(bit_map(items, "window")), _ROW).join(items, "window").dropDuplicates(
-        ["key", "position", "item_id", "item_position", "window"])
+        ["key", "position", "item", "item_position", "window"])
     pairs = F.array_distinct(F.flatten(F.collect_list(F.arrays_zip("item_slots", "slots"))))
-    runs = found.groupBy("key", "item_id", "of", (F.col("position") - F.col("item_position")).alias("shift")).agg(
+    runs = found.groupBy("key", "item", "item_id", "of", (F.col("position") - F.col("item_position")).alias("shift")).agg(
         F.collect_set("item_position").alias("positions"), pairs.alias("pairs"))
     steady = runs.where(F.size(F.array_distinct(F.col("pairs.item_slots"))) == F.size("pairs"))
-    whole = steady.groupBy("key", "item_id", "of").agg(
+    whole = steady.groupBy("key", "item", "item_id", "of").agg(
         (F.size(F.array_distinct(F.flatten(F.collect_list("positions")))) / F.col("of")).alias("overlap"))
     return whole.where(F.col("overlap") >= share).groupBy("key").agg(
         F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.max("overlap").alias("overlap"))
@@ -182,5 +211,6 @@ def contaminated_documents(spark: SparkSession, base: str) -> DataFrame:
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """The documents that hold no benchmark item, all columns unchanged."""
-    found = contaminated_texts(docs, read_table(spark, base, "benchmark"))
-    return docs.join(found.withColumnRenamed("key", "_text_key"), F.xxhash64(docs.text) == F.col("_text_key"), "left_anti")
+    key = unused_name(docs, "text_key")
+    found = contaminated_texts(docs, read_table(spark, base, "benchmark")).select(F.col("key").alias(key))
+    return docs.join(found, F.xxhash64("text") == F.col(key), "left_anti")

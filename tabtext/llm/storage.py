@@ -20,6 +20,14 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return work_dir(spark, f"llm/{name}-{uuid.uuid4().hex}")
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` is called so."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def saved(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``df`` as Parquet and read it back, which cuts its lineage."""
     path = f"{folder}/{name}"
