@@ -1,22 +1,24 @@
 """Mix sources to target weights in blocks of equal size.
 
-A source is taken whole as often as its target allows. What is left of the
-targets is shared out over the whole corpus by Sainte-Laguë apportionment, which
-gives blocks to sources one by one, always to the highest quotient ``rest / (2 *
-blocks + 1)``. A source's documents are laid end to end in seeded order, shard
-after shard, and one run of as many blocks, at a seeded place, is taken once
-more. So documents stay whole but for the two ends of that run.
+Blocks go to sources one by one, always to the highest quotient ``votes / (2 * held
++ 1)``, where a source's votes are the blocks that its target amounts to
+(Sainte-Laguë). The mix is cut into shards, and each takes the blocks whose quotients
+follow on those of the shard before it. So a source's quotas are whole numbers, add up
+to its share of the corpus, and every shard has sources in nearly the target weights.
+
+A source's documents are laid end to end in seeded order. Its quota takes them whole
+as often as it can, and then once more a run of blocks at a seeded place. So documents
+stay whole but for the two ends of that run.
 """
 
 from __future__ import annotations
 
-import heapq
 import re
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,29 +34,19 @@ WEIGHTS = (5.0, 2.0, 1.0)
 MAX_REPEATS = 3
 
 BLOCK_WORDS = 32
+
+#: Words of a shard of the mix, and of a stretch of documents that one task takes words from.
 SHARD_WORDS = 200_000
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
-def apportion(votes: np.ndarray, seats: int, most: np.ndarray) -> np.ndarray:
-    """Sainte-Laguë: seats go one by one to the highest ``votes / (2 * held + 1)``,
-    to the first of equals, and to nobody beyond ``most``."""
-    held = np.zeros(len(votes), np.int64)
-    sure = seats - len(votes) / 2
-    if sure > 0:  # what rounding with a slightly large divisor gives is never taken back
-        held = np.floor(votes * sure / votes.sum() + 0.5).astype(np.int64)
-    held = np.minimum(held, most)
-    queue = [(-v / (2 * h + 1), k) for k, (v, h, m) in enumerate(zip(votes.tolist(), held.tolist(), most.tolist())) if h < m]
-    heapq.heapify(queue)
-    for _ in range(seats - int(held.sum())):
-        if not queue:
-            break
-        _, k = heapq.heappop(queue)
-        held[k] += 1
-        if held[k] < most[k]:
-            heapq.heappush(queue, (-votes[k] / (2 * held[k] + 1), k))
-    return held
+def quota_until(votes: Column, share: Column) -> Column:
+    """Blocks that a source holds when the given share of all blocks has been handed out.
+
+    By then all quotients ``votes / (2 * held + 1)`` from ``1 / (2 * share)`` up have got
+    their block, so a source's number depends on its own votes alone."""
+    return F.floor(votes * share + 0.5)
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> DataFrame:
@@ -87,29 +79,18 @@ def _with_sizes(batches):
         yield pa.RecordBatch.from_arrays([*part.columns, pa.array(count_words(part.column("text")))], names=[*part.schema.names, "_size"])
 
 
-def _runs(seed: int):
-    """How often each source is taken whole, and the run of its words that is taken once more."""
-
-    def run(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks().sort_by("_source")
-        size, target = table.column("_source_size").to_numpy(), table.column("_target").to_numpy()
-        copies = np.floor(target / np.maximum(size, 1) + 1e-9).astype(np.int64)
-        rest = np.maximum(target - copies * size, 0)
-        votes = rest / np.clip(size, 1, BLOCK_WORDS)  # a source shorter than a block is one block of its own size
-        blocks = apportion(votes, int(votes.sum() + 0.5), -(-size // BLOCK_WORDS))
-        length = np.minimum(blocks * BLOCK_WORDS, size)
-        copies += (length == size) & (size > 0)
-        length[length == size] = 0
-        begin = np.random.default_rng(seed).integers(0, (size - length) // BLOCK_WORDS + 1) * BLOCK_WORDS
-        for name, column in (("_copies", copies), ("_begin", begin), ("_end", begin + length)):
-            table = table.append_column(name, pa.array(column))
-        return table
-
-    return run
+def _with_runs(targets: DataFrame, seed: int) -> DataFrame:
+    """Add each source's votes, how often its quota takes it whole, and the run of its words taken once more."""
+    size, blocks = F.col("_source_size"), F.ceil(F.col("_source_size") / BLOCK_WORDS)
+    some = targets.where("_source_size > 0").withColumn("_blocks", blocks).withColumn("_votes", F.col("_blocks") * F.col("_target") / size)
+    quota = F.least(quota_until(F.col("_votes"), F.lit(1.0)), F.col("_blocks") * MAX_REPEATS)
+    some = some.withColumn("_copies", F.floor(quota / F.col("_blocks"))).withColumn("_run", quota - F.col("_copies") * F.col("_blocks"))
+    begin = F.pmod(F.xxhash64(F.lit(seed), "_source"), F.col("_blocks") - F.col("_run") + 1) * BLOCK_WORDS
+    return some.withColumn("_begin", begin).withColumn("_end", F.least(F.col("_begin") + F.col("_run") * BLOCK_WORDS, size)).drop("_run")
 
 
-def _take(with_text: bool):
-    """Take the words of one shard; all its rows fit one task, being SHARD_WORDS words or one long text."""
+def _take(with_text: bool, shards: int):
+    """Take the words of one stretch of documents; its rows fit one task, being SHARD_WORDS words or one long text."""
 
     def cut(text: str, first: int, last: int) -> str:
         spans = [m.span() for m in _WORD.finditer(text)]
@@ -120,61 +101,74 @@ def _take(with_text: bool):
         size = table.column("_size").to_numpy()
         source = pc.fill_null(table.column("source").combine_chunks().dictionary_encode().indices, -1).to_numpy(zero_copy_only=False)
         starts = np.flatnonzero(np.concatenate([[True], source[1:] != source[:-1]]))
-        before, begin, end, copies = (table.column(c).to_numpy() for c in ("_before", "_begin", "_end", "_copies"))
+        before, begin, end, copies, blocks, votes = (table.column(c).to_numpy() for c in ("_before", "_begin", "_end", "_copies", "_blocks", "_votes"))
         total = np.cumsum(size) - size
         at = before + total - np.repeat(total[starts], np.diff(np.append(starts, len(size))))
         first, last = np.clip(begin - at, 0, size), np.clip(end - at, 0, size)
-        taken = copies * size + last - first
-        table = table.drop_columns(["_order", "_shard", "_before", "_copies", "_begin", "_end"])
         if not with_text:
-            return table.append_column("_taken", pa.array(taken))
-        table = table.drop_columns(["_size", "_source_size", "_target"])
+            table = table.select(["doc_id", "_size", "_source_size", "_target"])
+            return table.append_column("_taken", pa.array(copies * size + last - first))
+
+        def shard(row: np.ndarray, place: np.ndarray) -> pa.Array:
+            """Shard of the source's block number ``place``, counted over all copies."""
+            number = np.ceil((place + 0.5) * shards / votes[row]).astype(np.int64) - 1
+            return pa.array(np.clip(number, 0, shards - 1))
+
+        kept = table.select([c for c in table.column_names if c in ("doc_id", "source", "text", "_rest")])
+        row = np.repeat(np.arange(len(size)), copies)
+        copy = np.arange(len(row)) - np.repeat(np.cumsum(copies) - copies, copies)
+        whole = kept.take(pa.array(row)).append_column("_shard", shard(row, copy * blocks[row] + at[row] // BLOCK_WORDS))
         part = np.flatnonzero(last > first)
-        texts = table.column("text").take(pa.array(part)).to_pylist()
-        some = table.take(pa.array(part)).set_column(
-            table.schema.get_field_index("text"), table.schema.field("text"),
-            pa.array([cut(t, a, b) for t, a, b in zip(texts, first[part], last[part])], table.schema.field("text").type))
-        return pa.concat_tables([table.take(pa.array(np.repeat(np.arange(len(size)), copies))), some])
+        texts = kept.column("text").take(pa.array(part)).to_pylist()
+        some = kept.take(pa.array(part)).set_column(
+            kept.schema.get_field_index("text"), kept.schema.field("text"),
+            pa.array([cut(t, a, b) for t, a, b in zip(texts, first[part], last[part])], kept.schema.field("text").type))
+        place = copies[part] * blocks[part] + (at[part] + first[part] - begin[part]) // BLOCK_WORDS
+        return pa.concat_tables([whole, some.append_column("_shard", shard(part, place))])
 
     return run
 
 
-def mix_sources(docs: DataFrame, seed: int = 7, with_text: bool = False) -> DataFrame:
+def mix_sources(docs: DataFrame, seed: int = 7, with_text: bool = False, shard_column: str | None = None) -> DataFrame:
     """Decide how many words the mix takes from every document.
 
-    Size is the number of words; a null text has none. Returns ``doc_id``,
-    ``size``, ``source_size``, ``target`` and ``taken`` (repeats counted) per
-    row, or with ``with_text`` the mix itself: the columns of ``docs``, one row
-    per copy, where the ends of a run hold part of a text. Documents without
-    words take no part and are never in the mix. Equal seeds give equal results.
+    ``docs`` needs ``doc_id``, ``source`` and ``text``. Size is the number of words; a
+    null text has none. Returns ``doc_id``, ``size``, ``source_size``, ``target`` and
+    ``taken`` (repeats counted) per row, or with ``with_text`` the mix itself: the
+    columns of ``docs``, one row per copy, where the ends of a run hold part of a text,
+    and if ``shard_column`` is given, the number of the shard a row belongs to.
+    Documents without words take no part and are never in the mix; repeated rows count
+    as documents of their own. Equal seeds give equal results.
     """
-    rows = docs if with_text else docs.select("doc_id", "source", "text")
     folder = run_folder(docs.sparkSession, "mixing")
-    order = F.xxhash64(F.lit(seed), "doc_id", "_size")
+    needed = [F.col("doc_id"), F.col("source"), F.col("text")]
+    others = [c for c in docs.columns if c not in ("doc_id", "source", "text")]
+    # Other columns travel inside one, so that their names don't meet those used here.
+    rows = docs.select(*needed, *([F.struct(*[F.col(f"`{c}`") for c in others]).alias("_rest")] if others and with_text else []))
+    order = F.xxhash64(F.lit(seed), "doc_id", "text")
 
     def sized(part: DataFrame) -> DataFrame:
-        return part.mapInArrow(_with_sizes, StructType(list(part.schema.fields)).add("_size", "long")).withColumn("_order", order)
+        ordered = part.withColumn("_order", order)
+        return ordered.mapInArrow(_with_sizes, StructType(list(ordered.schema.fields)).add("_size", "long"))
 
-    sizes = saved(sized(docs.select("doc_id", "source", "text")).select("source", "_size", "_order"), folder, "sizes")
+    sizes = saved(sized(docs.select(*needed)).select("source", "_size", "_order"), folder, "sizes")
     targets = saved(source_targets(sizes.select("source", F.col("_size").alias("size"))), folder, "targets").toDF("_source", "_source_size", "_target")
     shards = -(-(targets.agg(F.sum("_source_size")).first()[0] or 0) // SHARD_WORDS) or 1
-    shard = F.pmod(F.xxhash64(F.lit(seed + 1), "_order"), F.lit(shards))
-    # A row per source, so one task holds them all.
-    runs = saved(targets.groupBy().applyInArrow(
-        _runs(seed), "_source string, _source_size long, _target double, _copies long, _begin long, _end long"), folder, "runs")
-    parts = sizes.where("_size > 0").groupBy(F.col("source").alias("_of"), shard.alias("_in")).agg(F.sum("_size").alias("_words"))
+    stretch = F.pmod(F.xxhash64(F.lit(seed + 1), "_order"), F.lit(shards))
+    parts = sizes.where("_size > 0").groupBy(F.col("source").alias("_of"), stretch.alias("_in")).agg(F.sum("_size").alias("_words"))
     earlier = F.sum("_words").over(Window.partitionBy("_of").orderBy("_in")) - F.col("_words")
     places = parts.select("_of", "_in", earlier.alias("_before"))
-    kept = [f for f in rows.schema if with_text or f.name != "text"]
-    aimed = sized(rows).select(*[f.name for f in kept], "_size", "_order").join(runs, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
-    dealt = aimed.where("_size > 0").withColumn("_shard", shard).join(
-        places, F.col("source").eqNullSafe(F.col("_of")) & (F.col("_shard") == F.col("_in"))).drop("_of", "_in")
-    schema = StructType(kept)
+    every = sized(rows) if with_text else sized(rows).drop("text")
+    dealt = every.where("_size > 0").join(_with_runs(targets, seed), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+    dealt = dealt.withColumn("_stretch", stretch).join(
+        places, F.col("source").eqNullSafe(F.col("_of")) & (F.col("_stretch") == F.col("_in"))).drop("_of", "_in")
     if with_text:
-        return dealt.groupBy("_shard").applyInArrow(_take(True), schema)
-    schema = schema.add("_size", "long").add("_source_size", "long").add("_target", "double").add("_taken", "long")
-    mixed = dealt.groupBy("_shard").applyInArrow(_take(False), schema)
-    empty = aimed.where("_size = 0").withColumn("_taken", F.lit(0).cast("long"))
+        mixed = dealt.groupBy("_stretch").applyInArrow(_take(True, shards), StructType(list(rows.schema.fields)).add("_shard", "long"))
+        columns = [F.col("_rest")[c].alias(c) if c in others else F.col(c) for c in docs.columns]
+        return mixed.select(*columns, *([F.col("_shard").alias(shard_column)] if shard_column else []))
+    schema = StructType([docs.schema["doc_id"]]).add("_size", "long").add("_source_size", "long").add("_target", "double").add("_taken", "long")
+    mixed = dealt.groupBy("_stretch").applyInArrow(_take(False, shards), schema)
+    empty = every.where("_size = 0").join(targets, F.col("source").eqNullSafe(F.col("_source"))).withColumn("_taken", F.lit(0).cast("long"))
     return mixed.unionByName(empty.select(*schema.names)).select(
         "doc_id", *[F.col(f"_{c}").alias(c) for c in ("size", "source_size", "target", "taken")])
 

@@ -108,14 +108,35 @@ def test_names_that_open_sentences_may_change(spark):
     assert not contaminated(spark, ["What is the capital of France?"], "Paris is the capital of Italy.")
 
 
-def test_apportionment_is_sainte_lague():
-    rng = np.random.default_rng(5)
-    for _ in range(50):
-        votes, seats = rng.integers(0, 1000, 7).astype(float) + 0.5, int(rng.integers(0, 60))
-        held = np.zeros(7, int)
-        for _ in range(seats):
-            held[np.argmax(votes / (2 * held + 1))] += 1
-        assert mixing.apportion(votes, seats, np.full(7, 1000)).tolist() == held.tolist()
+def highest_quotients(votes: list[float], seats: int) -> list[int]:
+    held = [0] * len(votes)
+    for _ in range(seats):
+        best = max(range(len(votes)), key=lambda k: votes[k] / (2 * held[k] + 1))
+        held[best] += 1
+    return held
+
+
+def test_quotas_go_to_the_highest_quotients(spark):
+    rng = random.Random(5)
+    for _ in range(5):
+        votes = [rng.uniform(0.1, 40) for _ in range(7)]
+        rows = spark.createDataFrame([(v, k / 6) for k in range(1, 7) for v in votes], "votes double, share double")
+        held = [r[0] for r in rows.select(mixing.quota_until(mixing.F.col("votes"), mixing.F.col("share"))).collect()]
+        for k in range(6):
+            part = held[7 * k : 7 * k + 7]
+            assert part == highest_quotients(votes, sum(part))
+
+
+def test_every_shard_has_its_quotas(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD_WORDS", 4000)
+    texts = [(i, prose(i, 32), f"s{min(i % 7, 3)}", "") for i in range(2000)]  # a document per block
+    mix = mixing.mix_sources(spark.createDataFrame(texts, DOCS), with_text=True, shard_column="at").collect()
+    sources = ["s0", "s1", "s2", "s3"]
+    held = [[sum(len(r.text.split()) for r in mix if r.source == s and r["at"] <= k) / 32 for s in sources] for k in range(16)]
+    votes = held[-1]
+    for part in held:
+        assert max(abs(a - b) for a, b in zip(part, highest_quotients(votes, round(sum(part))))) <= 1
+    assert sum(held[-1]) == pytest.approx(2000, abs=2)
 
 
 def test_mix_meets_targets_and_keeps_whole_texts(spark):
@@ -125,8 +146,9 @@ def test_mix_meets_targets_and_keeps_whole_texts(spark):
     assert len(rows) == docs.count() and all(r.taken <= 3 * r.size for r in rows)
     for target in {r.target for r in rows}:
         assert abs(sum(r.taken for r in rows if r.target == target) - target) <= 2 * mixing.BLOCK_WORDS
+    docs = docs.withColumn("_size", mixing.F.lit("mine")).withColumn("_rest", mixing.F.lit(1)).withColumn("a.b", mixing.F.lit(2))
     mix = mixing.mix_sources(docs, with_text=True)
-    assert mix.columns == docs.columns
+    assert mix.columns == docs.columns and mix.select("_size", "_rest", "`a.b`").distinct().collect() == [("mine", 1, 2)]
     assert sum(len(r.text.split()) for r in mix.collect()) == sum(r.taken for r in rows)
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
