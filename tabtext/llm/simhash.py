@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabtext.llm.components import connected_components
-from tabtext.llm.storage import run_folder, saved
+from tabtext.llm.storage import run_folder, saved, unused_name
 from tabtext.llm.words import slices, split_words
 from tabtext.sources.tables import read_table
 
@@ -210,7 +210,7 @@ def similar_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     both = np.zeros((BITS, BITS))
     for i, j, n in counts.collect():  # 64 x 64 sums, whatever the input
         both[i, j] = n
-    partitions = allocate_thresholds(both, prints.count(), max_bits)
+    partitions = allocate_thresholds(both, max(prints.count(), 1), max_bits)
     probes = prints.select("fingerprint", _probes(partitions).alias("key")).select("fingerprint", "key.*")
     crowded = probes.groupBy("part", "bits").count().where(F.col("count") > CROWD).select("part", "bits")
     rest = probes.join(crowded, ["part", "bits"], "left_anti")
@@ -231,7 +231,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> Dat
     ``component_id``, the smallest doc_id among all documents reachable over
     links. Null texts count as empty, and all texts without words share
     fingerprint zero. Rows with a null doc_id take part; a component whose ids
-    are all null has a null ``component_id``. ``max_bits`` must be even.
+    are all null has a null ``component_id``. An empty table gives no rows.
+    ``max_bits`` must be even.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -260,7 +261,8 @@ def simhash_components(spark: SparkSession, base: str) -> DataFrame:
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of every component, all columns unchanged. Rows are told apart
     by doc_id and text, so rows without a doc_id take part like any other."""
-    keyed = docs.withColumn("_row_key", F.xxhash64("doc_id", "text"))
-    found = near_duplicates(keyed.select(F.col("_row_key").alias("doc_id"), "text"))
-    kept = found.where("doc_id = component_id").select(F.col("doc_id").alias("_row_key")).distinct()
-    return keyed.join(kept, "_row_key").dropDuplicates(["_row_key"]).select(*docs.columns)
+    key = unused_name(docs, "row_key")
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    found = near_duplicates(keyed.select(F.col(key).alias("doc_id"), "text"))
+    kept = found.where("doc_id = component_id").select(F.col("doc_id").alias(key)).distinct()
+    return keyed.join(kept, key).dropDuplicates([key]).select(*[F.col(f"`{c}`") for c in docs.columns])

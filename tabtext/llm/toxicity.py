@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tabtext.llm.storage import unused_name
 from tabtext.llm.words import Words, per_word, slices, split_words
 from tabtext.sources.tables import read_table
 
@@ -145,7 +146,7 @@ def fit_severity(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_D
     """Fit the model on labelled documents.
 
     ``labels`` holds a yes/no label ``toxic`` per ``doc_id``; a document with
-    several labels counts as toxic if one says so. Toxic documents are graded 1
+    several labels, or a text with several documents, counts as toxic if one says so. Toxic documents are graded 1
     or 2: 2 where telling words are denser than in the median toxic document.
     The fit uses a bounded sample drawn by a hash of doc_id, each text once.
     Without labels of both kinds the model has no features and rates all texts 0.
@@ -155,7 +156,7 @@ def fit_severity(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_D
     drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     # Bounded by sample_docs, so it is broadcast and the texts stay where they are.
     sample = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").where("text is not null")
-    sample = sample.dropDuplicates(["text"]).select("text", "toxic").persist()
+    sample = sample.groupBy("text").agg(F.max("toxic").alias("toxic")).persist()
     try:
         totals = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
         none = SeverityModel({}, np.zeros((0, len(LEVELS))), np.array([np.inf]))
@@ -190,13 +191,13 @@ def fit_severity(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_D
     return SeverityModel(stems, weights.reshape(-1, size).cumsum(axis=1), thresholds)
 
 
-def rate_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
-    """Add ``toxic_chance`` (of any grade above 0) and ``expected_severity``.
+def rate_severity(docs: DataFrame, model: SeverityModel, names: tuple[str, str] = ("toxic_chance", "expected_severity")) -> DataFrame:
+    """Add the chance of any grade above 0 and the expected severity, under ``names``.
 
     All columns of ``docs`` are kept; columns of these two names are replaced.
     Null and empty texts have no features and get the model's base rate.
     """
-    docs = docs.drop("toxic_chance", "expected_severity")
+    docs = docs.drop(*names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo: dict = {}
@@ -206,9 +207,9 @@ def rate_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
             with np.errstate(over="ignore"):
                 chance = 1 / (1 + np.exp(model.thresholds - score[:, None]))
             yield pa.RecordBatch.from_arrays([*part.columns, pa.array(chance[:, 0]), pa.array(chance.sum(axis=1))],
-                                             names=[*part.schema.names, "toxic_chance", "expected_severity"])
+                                             names=[*part.schema.names, *names])
 
-    schema = StructType(list(docs.schema.fields)).add("toxic_chance", "double").add("expected_severity", "double")
+    schema = StructType(list(docs.schema.fields)).add(names[0], "double").add(names[1], "double")
     return docs.mapInArrow(run, schema)
 
 
@@ -222,5 +223,6 @@ def toxicity_severity(spark: SparkSession, base: str) -> DataFrame:
 
 def without_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """The documents that aren't rejected as toxic, all columns unchanged."""
-    rated = rate_severity(docs, fit_severity(docs, read_table(spark, base, "labels")))
-    return rated.where("toxic_chance < 0.5").select(*docs.columns)
+    chance, severity = unused_name(docs, "toxic_chance"), unused_name(docs, "expected_severity")
+    rated = rate_severity(docs, fit_severity(docs, read_table(spark, base, "labels")), (chance, severity))
+    return rated.where(F.col(chance) < 0.5).select(*[F.col(f"`{c}`") for c in docs.columns])
