@@ -17,7 +17,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabtext.llm.storage import create_file, open_file, run_folder, saved
@@ -118,20 +118,31 @@ def read_records(source: BinaryIO) -> Iterator[Record]:
 
 def _with_responses(pages: DataFrame) -> DataFrame:
     """Add digest and, for revisits, the page they refer to. Of equal payloads the
-    smallest page_id is the response; of rows that repeat it, the first stored."""
+    smallest page_id is the response; of rows that repeat it, one of them.
+
+    Which payloads are shared is found from ids and digests alone and read back from
+    storage, so that its size is known and a much repeated payload can be dealt to many tasks."""
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.coalesce("url", F.lit("")).alias("url"),
-                        F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload"))
-    rows = rows.withColumn("row", F.monotonically_increasing_id()).withColumn("digest", F.sha2("payload", 256))
-    order = F.struct(F.col("page_id").isNull().alias("none"), "page_id", "row")
-    first = rows.where(F.length("payload") >= LEAST_REVISIT).groupBy("digest").agg(F.min(order).alias("first"), F.count("*").alias("n"))
-    shared = first.where("n > 1").select("digest", F.col("first.page_id").alias("response"), F.col("first.row").alias("first_row"))
+                        F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload")).withColumn("digest", F.sha2("payload", 256))
+    of_page = rows.where(F.length("payload") >= LEAST_REVISIT).groupBy("digest", "page_id").agg(F.count("*").alias("n"))
+    least = F.min(F.struct(F.col("page_id").isNull().alias("none"), "page_id", F.col("n").alias("rows"))).alias("first")
+    shared = of_page.groupBy("digest").agg(least, F.sum("n").alias("n")).where("n > 1")
+    shared = saved(shared.select("digest", F.col("first.page_id").alias("response"), F.col("first.rows").alias("twins")), run_folder(pages.sparkSession, "warc"), "shared")
     joined = rows.join(shared, "digest", "left")
-    return joined.withColumn("revisit", F.col("first_row").isNotNull() & (F.col("first_row") != F.col("row")))
+    own = F.col("page_id").eqNullSafe(F.col("response"))
+    found = joined.withColumn("revisit", F.col("twins").isNotNull() & ~own)
+    if shared.where("twins > 1").isEmpty():
+        return found
+    # Rows that repeat the id of their response: all but one revisit it.
+    again = F.coalesce((F.col("twins") > 1) & own, F.lit(False))
+    number = F.row_number().over(Window.partitionBy("digest").orderBy("url"))
+    return found.where(~again).unionByName(found.where(again).withColumn("revisit", number > 1))
 
 
 def write_warc(pages: DataFrame, folder: str, date: datetime | None = None) -> DataFrame:
     """Write one record per row to files in ``folder``; returns the manifest
-    (``file``, ``records``). A null url or html counts as empty."""
+    (``file``, ``records``). A null url or html counts as empty, a null page_id as the
+    largest, and repeated rows are pages of their own."""
     stamp = (date or datetime.now(timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

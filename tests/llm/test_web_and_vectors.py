@@ -64,3 +64,17 @@ def test_neighbours_reach_nine_tenths_recall(spark):
     assert set(found) == set(range(0, 2500, 50)) and hits >= 0.9 * 250
     assert found[0] == [1000, 1001, 1002, 1003, 1004]
     assert neighbours.nearest(vectors.limit(0), vectors.limit(0)).count() == 0
+
+
+def test_revisits_equal_a_plain_search(spark, scratch_dir):
+    rng = np.random.default_rng(6)
+    payloads = [None, "", "short", *("x" * n for n in (99, 100, 101)), "é" * 50, "é" * 49]
+    pages = [(int(i), f"http://h/{i}", payloads[k]) for i, k in zip(rng.permutation(60), rng.integers(0, len(payloads), 60))]
+    rows = warc.read_warc(saved(warc.write_warc(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{scratch_dir}/w"), scratch_dir, "m")).collect()
+    wanted = []
+    for page, _, html in pages:
+        data = (html or "").encode()
+        first = min(i for i, _, h in pages if (h or "") == (html or ""))
+        again = len(data) >= 100 and first != page
+        wanted.append((page, len(data), hashlib.sha256(data).hexdigest(), "revisit" if again else "response", first if again else None))
+    assert sorted(map(tuple, rows)) == sorted(wanted)
