@@ -6,8 +6,9 @@ cut alike wherever they stand, and are then counted once with a weight. Chunks
 overlap by one word less than the longest phrase: every phrase lies whole in a
 chunk, and it counts in the one in which it starts before the overlap.
 
-Phrases are counted length by length. One can only be frequent if the two phrases
-one word shorter in it are, which rules out most before they are shuffled.
+Phrases are counted by 64-bit hashes, pairs of words before longer phrases, which
+can only be frequent if all pairs in them are. A frequent phrase is then spelled out
+from one chunk that holds it.
 """
 
 from __future__ import annotations
@@ -34,10 +35,10 @@ TOP = 2000
 INSIDE_PERCENT = 100
 
 #: One in so many places ends a chunk.
-PERIOD = 32
+PERIOD = 64
 
 #: Chunks counted at a time inside a task.
-SLICE_CHUNKS = 400_000
+SLICE_CHUNKS = 50_000
 
 #: Parts in which a language's phrases are ranked first, so that no task ranks them all.
 RANK_PARTS = 64
@@ -49,9 +50,13 @@ _IS_BREAK[list(_BREAKS)] = True
 _PLAIN = np.frombuffer(bytes(range(256)).lower().translate(bytes.maketrans(_BREAKS + b"\t", b" " * (len(_BREAKS) + 1))), np.uint8)
 
 
-def split_pieces(texts: pa.Array) -> tuple[Words, np.ndarray]:
-    """Lower-cased words, and for each word the number of its piece: the stretch
-    between two punctuation marks or line ends of one text. Null counts as empty."""
+# Stands between words that a punctuation mark or line end keeps apart.
+_BREAK = "\n"
+
+
+def split_pieces(texts: pa.Array) -> Words:
+    """Lower-cased words, with a break between two pieces of a text, which end at
+    punctuation marks and line ends. Null counts as empty."""
     texts = pc.fill_null(texts, "")
     ends = np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1, texts.offset * 4)
     raw = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[ends[0] : ends[-1]]
@@ -62,20 +67,26 @@ def split_pieces(texts: pa.Array) -> tuple[Words, np.ndarray]:
     begins[1:] &= ~solid[:-1]
     heads = ends[:-1][np.diff(ends) > 0]
     begins[heads] = solid[heads]  # a text may follow the last word of another without a space
-    owner = np.repeat(np.arange(len(texts)), np.diff(words.starts))
-    return words, np.cumsum(_IS_BREAK[raw])[begins] + owner
-
-
-def chunk_bounds(hashes: np.ndarray, piece: np.ndarray, overlap: int, period: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First word, end, and number of words before the overlap of every chunk."""
-    new = np.ones(len(piece), bool)
-    new[1:] = piece[1:] != piece[:-1]
-    cut = np.zeros(len(piece), bool)
+    piece = np.cumsum(_IS_BREAK[raw])[begins]
+    new = piece[1:] != piece[:-1]
+    new[words.starts[1:-1][(words.starts[1:-1] > 0) & (words.starts[1:-1] < len(piece))] - 1] = False  # texts are apart anyway
+    at = np.flatnonzero(new) + 1
+    codes = np.insert(words.codes, at, len(words.distinct))
+    return Words(codes, words.starts + np.searchsorted(at, words.starts), pa.concat_arrays([words.distinct, pa.array([_BREAK])]))
+
+
+def chunk_bounds(hashes: np.ndarray, starts: np.ndarray, overlap: int, period: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word, end, and number of words before the overlap of every chunk.
+    ``starts`` are the places where texts start, and the end of the last."""
+    text = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
+    new = np.ones(len(text), bool)
+    new[1:] = text[1:] != text[:-1]
+    cut = np.zeros(len(text), bool)
     windows = rolling_hash(hashes, overlap)
     if len(windows):
-        cut[: len(windows)] = (windows % np.uint64(period) == 0) & (piece[: len(windows)] == piece[overlap - 1 :])
+        cut[: len(windows)] = (windows % np.uint64(period) == 0) & (text[: len(windows)] == text[overlap - 1 :])
     first = np.flatnonzero(new | cut)
-    after = np.append(first[1:], len(piece))
+    after = np.append(first[1:], len(text))
     runs_on = np.append(~new[first[1:]], False)
     return first, after + overlap * runs_on, after - first
 
@@ -90,17 +101,18 @@ def _parsed(overlap: int, period: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo: dict = {}
         for part in slices(batches):
-            words, piece = split_pieces(part.column("text"))
-            if not len(piece):
+            words = split_pieces(part.column("text"))
+            if not len(words.codes):
                 continue
             hashes = np.array(per_word(words, memo, _word_hash), np.uint64)[words.codes]
-            first, end, starts = chunk_bounds(hashes, piece, overlap, period)
+            first, end, starts = chunk_bounds(hashes, words.starts, overlap, period)
             cuts = np.concatenate([[0], np.cumsum(end - first)])
             at = np.repeat(first - cuts[:-1], end - first) + np.arange(cuts[-1])
             lists = pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), words.distinct.take(pa.array(words.codes[at])))
             owner = np.searchsorted(words.starts, first, "right") - 1
-            yield pa.RecordBatch.from_arrays([part.column("lang").take(pa.array(owner)), pc.binary_join(lists, " "), pa.array(starts)],
-                                             names=["lang", "chunk", "starts"])
+            solid = np.add.reduceat(words.codes != len(words.distinct) - 1, first, dtype=np.int64)
+            yield pa.RecordBatch.from_arrays([part.column("lang").take(pa.array(owner)), pc.binary_join(lists, " "), pa.array(starts), pa.array(solid)],
+                                             names=["lang", "chunk", "starts", "words"])
 
     return run
 
@@ -117,52 +129,89 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held).combine_chunks()
 
 
-def _codes(columns: list[np.ndarray]) -> np.ndarray:
-    """One number per distinct row of the columns, counted from 0."""
-    out = columns[0].astype(np.int64)
-    for column in columns[1:]:
-        size = int(column.max()) + 1
-        if (int(out.max()) + 1) * size >= 1 << 62:
-            out = pa.array(out).dictionary_encode().indices.to_numpy(zero_copy_only=False).astype(np.int64)
-        out = out * size + column
-    return pa.array(out).dictionary_encode().indices.to_numpy(zero_copy_only=False)
+class _Places:
+    """The words of some chunks, and where phrases start in them."""
+
+    def __init__(self, part: pa.Table, memo: dict):
+        self.words = from_lists(pc.split_pattern(part.column("chunk").combine_chunks(), " "))
+        self.langs = part.column("lang").combine_chunks().dictionary_encode()
+        self.starts, self.weight = part.column("starts").to_numpy(), part.column("n").to_numpy()
+        self.hashes = np.array(per_word(self.words, memo, _word_hash), np.uint64)[self.words.codes]
+        known = np.array([_word_hash(x) for x in self.langs.dictionary.to_pylist()], np.uint64)
+        self.lang = self.langs.indices.to_numpy(zero_copy_only=False)
+        self.salt = known[self.lang]
+        self.apart = np.concatenate([[0], np.cumsum(self.words.codes == pc.index(self.words.distinct, _BREAK).as_py())])
 
+    def starting(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """First words and chunks of all phrases that count in these chunks."""
+        fit = np.minimum(self.starts, np.maximum(np.diff(self.words.starts) - length + 1, 0))
+        chunk = np.repeat(np.arange(len(fit)), fit)
+        at = np.repeat(self.words.starts[:-1] - np.cumsum(fit) + fit, fit) + np.arange(len(chunk))
+        whole = self.apart[at + length] == self.apart[at]
+        return at[whole], chunk[whole]
 
-def _counted(length: int, shorter: np.ndarray | None):
-    """Phrases of ``length`` words in each slice of the dictionary, weighted by the
-    frequency of their chunks. ``shorter`` maps the frequent phrases of one word less."""
+    def paired(self, pairs: np.ndarray, at: np.ndarray, chunk: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Those phrases in which all pairs of neighbouring words may be frequent."""
+        two = rolling_hash(self.hashes, 2)
+        for k in range(length - 1):
+            keep = may_hold(pairs, two[at + k] ^ self.salt[chunk])
+            at, chunk = at[keep], chunk[keep]
+        return at, chunk
+
+    def phrase_hashes(self, at: np.ndarray, chunk: np.ndarray, length: int) -> np.ndarray:
+        return rolling_hash(self.hashes, length)[at] ^ self.salt[chunk] if len(at) else np.zeros(0, np.uint64)
+
+
+def _hashed(lengths: range, pairs: np.ndarray | None):
+    """Hashes of the phrases in each slice of the dictionary, weighted by the frequency
+    of their chunks, each with the id of one chunk that holds it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo: dict = {}
         for part in _gathered(batches):
-            words = from_lists(pc.split_pattern(part.column("chunk").combine_chunks(), " "))
-            lang = part.column("lang").combine_chunks().dictionary_encode()
-            starts, weight = part.column("starts").to_numpy(), part.column("n").to_numpy()
-            size = np.diff(words.starts)
-            fit = np.minimum(starts, np.maximum(size - length + 1, 0))
-            if not fit.any():
-                continue
-            owner = np.repeat(np.arange(len(size)), fit)
-            at = np.repeat(words.starts[:-1] - np.cumsum(fit) + fit, fit) + np.arange(len(owner))
-            hashes = np.array(per_word(words, memo, _word_hash), np.uint64)[words.codes]
-            tongue = lang.indices.to_numpy(zero_copy_only=False)
-            salt = np.array([_word_hash(x) for x in lang.dictionary.to_pylist()], np.uint64)[tongue]
-            if shorter is not None:
-                inner = rolling_hash(hashes, length - 1)
-                keep = may_hold(shorter, inner[at] ^ salt[owner])
-                keep[keep] = may_hold(shorter, inner[at[keep] + 1] ^ salt[owner[keep]])
-                at, owner = at[keep], owner[keep]
+            places, ids = _Places(part, memo), part.column("id").to_numpy()
+            for length in lengths:
+                at, chunk = places.starting(length)
+                if pairs is not None:
+                    at, chunk = places.paired(pairs, at, chunk, length)
                 if not len(at):
                     continue
-            group = _codes([tongue[owner], *(words.codes[at + k] for k in range(length))])
-            count = np.bincount(group, weight[owner]).astype(np.int64)
-            one = np.empty(len(count), np.int64)
-            one[group] = np.arange(len(group))
-            owner, at = owner[one], at[one]
-            phrase = [words.distinct.take(pa.array(words.codes[at + k])) for k in range(length)]
-            yield pa.RecordBatch.from_arrays(
-                [lang.dictionary.take(pa.array(tongue[owner])), pc.binary_join_element_wise(*phrase, " ") if length > 1 else phrase[0],
-                 pa.array((rolling_hash(hashes, length)[at] ^ salt[owner]).view(np.int64)), pa.array(count)], names=["lang", "phrase", "hash", "n"])
+                coded = pa.array(places.phrase_hashes(at, chunk, length).view(np.int64)).dictionary_encode()
+                group = coded.indices.to_numpy(zero_copy_only=False)
+                count = np.bincount(group, places.weight[chunk]).astype(np.int64)
+                holder = np.empty(len(count), np.int64)
+                holder[group] = ids[chunk]
+                yield pa.RecordBatch.from_arrays([coded.dictionary, pa.array(count), pa.array(holder)], names=["hash", "n", "holder"])
+
+    return run
+
+
+def _spelled(longest: int):
+    """Words of the phrases whose hashes are listed with the chunks that hold them."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        memo: dict = {}
+        for part in _gathered(batches):
+            places = _Places(part, memo)
+            lists = part.column("held").combine_chunks()
+            flat = lists.flatten()
+            wanted, count = (pc.struct_field(flat, c).to_numpy(zero_copy_only=False) for c in ("hash", "n"))
+            owner = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
+            order = np.argsort(wanted)
+            wanted, count, owner = wanted[order], count[order], owner[order]
+            for length in range(1, longest + 1):
+                at, chunk = places.starting(length)
+                hashes = places.phrase_hashes(at, chunk, length).view(np.int64)
+                spot = np.minimum(np.searchsorted(wanted, hashes), len(wanted) - 1)
+                found = (wanted[spot] == hashes) & (owner[spot] == chunk)
+                spot, first = np.unique(spot[found], return_index=True)
+                if not len(spot):
+                    continue
+                at = at[found][first]
+                phrase = [places.words.distinct.take(pa.array(places.words.codes[at + k])) for k in range(length)]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("lang").combine_chunks().take(pa.array(owner[spot])), pc.binary_join_element_wise(*phrase, " ") if length > 1 else phrase[0],
+                     pa.array(np.full(len(at), length, np.int32)), pa.array(count[spot])], names=["lang", "phrase", "words", "n"])
 
     return run
 
@@ -177,19 +226,21 @@ def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least_count: int =
     """
     folder = run_folder(docs.sparkSession, "collocations")
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    chunks = texts.mapInArrow(_parsed(longest - 1, PERIOD), "lang string, chunk string, starts long")
-    dictionary = saved(chunks.groupBy("lang", "chunk", "starts").agg(F.count("*").alias("n")), folder, "dictionary")
-    totals = saved(dictionary.groupBy("lang").agg(F.sum(F.col("starts") * F.col("n")).alias("total")), folder, "totals")
-    found, shorter = [], None
-    for length in range(1, longest + 1):
-        counts = dictionary.mapInArrow(_counted(length, shorter), "lang string, phrase string, hash long, n long")
-        counts = counts.groupBy("lang", "phrase", "hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
-        found.append(saved(counts.withColumn("words", F.lit(length)), folder, f"phrases-{length}"))
-        shorter = bit_map(found[-1], "hash")
-    every = found[0]
-    for more in found[1:]:
-        every = every.unionByName(more)
-    return every.select("lang", "phrase", "words", "n"), totals
+    chunks = texts.mapInArrow(_parsed(longest - 1, PERIOD), "lang string, chunk string, starts long, words long")
+    dictionary = saved(chunks.groupBy("lang", "chunk", "starts", "words").agg(F.count("*").alias("n")).withColumn("id", F.monotonically_increasing_id()), folder, "dictionary")
+    totals = saved(dictionary.groupBy("lang").agg(F.sum(F.col("words") * F.col("n")).alias("total")), folder, "totals")
+
+    def frequent(lengths: range, pairs: np.ndarray | None) -> DataFrame:
+        counts = dictionary.mapInArrow(_hashed(lengths, pairs), "hash long, n long, holder long")
+        return counts.groupBy("hash").agg(F.sum("n").alias("n"), F.min("holder").alias("holder")).where(F.col("n") >= least_count)
+
+    short = saved(frequent(range(1, 3), None), folder, "short")
+    every = short.unionByName(frequent(range(3, longest + 1), bit_map(short, "hash")))
+    # Read back from storage, so their size is known when the join is planned.
+    held = saved(every.groupBy(F.col("holder").alias("id")).agg(F.collect_list(F.struct("hash", "n")).alias("held")), folder, "held")
+    spelled = dictionary.join(held, "id").select("lang", "chunk", "starts", "n", "held").mapInArrow(
+        _spelled(longest), "lang string, phrase string, words int, n long")
+    return saved(spelled, folder, "phrases"), totals
 
 
 def _some_words(count: Column) -> Column:

@@ -63,10 +63,12 @@ def test_scores_are_exact_beyond_64_bits(spark):
 
 
 def test_every_phrase_starts_in_one_chunk():
-    words, piece = collocations.split_pieces(pa.array(["a b c d e f g h a b c d e f g h", None, "b c, d e f g h"]))
+    words = collocations.split_pieces(pa.array(["a b c d e f g h a, b c d e f g h", None, "", "b c, d e f g h", "x"]))
+    assert [words.distinct[k].as_py() for k in words.codes[words.starts[3] :]] == ["b", "c", "\n", "d", "e", "f", "g", "h", "x"]
     hashes = (words.codes.astype("uint64") + 1) * 0x9E3779B97F4A7C15
-    first, end, starts = collocations.chunk_bounds(hashes, piece, 2, 3)
-    assert sorted(i for a, n in zip(first, starts) for i in range(a, a + n)) == list(range(len(piece)))
-    for i in range(len(piece) - 2):
-        if piece[i] == piece[i + 2]:
+    first, end, starts = collocations.chunk_bounds(hashes, words.starts, 2, 3)
+    assert len(first) > 4
+    for i in range(len(words.codes)):
+        assert sum(a <= i < a + n for a, n in zip(first, starts)) == 1
+        if any(a <= i and i + 3 <= b for a, b in zip(words.starts, words.starts[1:])):
             assert sum(a <= i < a + n and i + 3 <= e for a, e, n in zip(first, end, starts)) == 1
