@@ -49,6 +49,7 @@ OPENERS = frozenset("""a about above according across after again all along also
 _NUMBER = re.compile(r"[+-]?[\d.,:/]*\d[\d.,:/]*%?")
 _EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 _LITERAL, _NUM, _UNIT, _NAME, _NOTHING = range(5)
+_ENDS, _OPENS, _CLOSES, _SPELLED = 8, 16, 32, 64
 _PLACEHOLDERS = np.array([0, 0x51ED270B7F4A7C15, 0x2545F4914F6CDD1D, 0x6A09E667F3BCC909, 0], np.uint64)
 _ROW = "key long, position long, window long, slots array<long>"
 
@@ -59,9 +60,9 @@ def _template(words: np.ndarray, slots: np.ndarray) -> int:
     return xxhash.xxh64_intdigest(np.stack([words, first[which].astype(np.uint64)]).tobytes())
 
 
-def _classify(word: str) -> tuple[int, int, bool, bool, bool, bool]:
-    """Hash of the word's core, its kind, whether it ends a sentence, whether it may be a name
-    where it opens one, whether a sign after it parts it from the next word, and whether it spells a number."""
+def _classify(word: str) -> tuple[int, int]:
+    """Hash of the word's core, and its kind with flags: whether it ends a sentence, may be a name
+    where it opens one, has a sign after it that parts it from the next word, or spells a number."""
     core = _EDGES.sub("", word)
     ends = word.rstrip("\"')]»”’").endswith((".", "!", "?", ":"))
     low = core.lower()
@@ -74,7 +75,8 @@ def _classify(word: str) -> tuple[int, int, bool, bool, bool, bool]:
         kind = _UNIT
     else:
         kind = _NAME if core[0].isupper() else _LITERAL
-    return xxhash.xxh64_intdigest(low) | 1, kind, ends, kind == _NAME and low not in OPENERS, not word[-1].isalnum(), spelled
+    flags = ends * _ENDS | (kind == _NAME and low not in OPENERS) * _OPENS | (not word[-1].isalnum()) * _CLOSES | spelled * _SPELLED
+    return xxhash.xxh64_intdigest(low) | 1, kind | flags
 
 
 def _joined(value: np.ndarray, kind: np.ndarray, either: np.ndarray, spelled: np.ndarray, apart: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -83,9 +85,9 @@ def _joined(value: np.ndarray, kind: np.ndarray, either: np.ndarray, spelled: np
     named = kind == _NAME
     more = np.zeros(len(kind), bool)
     more[1:] = (named[1:] & (named[:-1] | either[:-1]) | spelled[1:] & spelled[:-1]) & ~apart[1:]
-    first = np.flatnonzero(~more)
-    rank = np.arange(len(kind)) - np.repeat(first, np.diff(np.append(first, len(kind))))
-    whole = np.add.reduceat(value * (2 * rank + 1).astype(np.uint64), first)
+    first, later = np.flatnonzero(~more), np.flatnonzero(more)
+    whole, of = value[first], np.searchsorted(first, later) - 1
+    np.add.at(whole, of, value[later] * (2 * (later - first[of]) + 1).astype(np.uint64))
     opened = either[first] & np.append(more[1:], False)[first]  # a name follows, so the opening word is part of it
     return first, whole, np.where(opened, _NAME, kind[first]), either[first] & ~opened
 
@@ -118,21 +120,19 @@ def _windows(lookup: np.ndarray | None):
             words = split_words(part.column("text"))
             known = per_word(words, memo, _classify)
             value = np.array([x[0] for x in known], np.uint64)[words.codes]
-            kind = np.array([x[1] for x in known], np.int8)[words.codes]
-            ends = np.array([x[2] for x in known], bool)[words.codes]
+            flags = np.array([x[1] for x in known], np.int8)[words.codes]
+            kind, ends = flags & 7, flags & _ENDS > 0
             owner = np.repeat(np.arange(part.num_rows), np.diff(words.starts))
             opens = np.ones(len(kind), bool)  # the first word of a text or sentence has a capital anyway
             opens[1:] = ends[:-1] | (owner[1:] != owner[:-1])
-            either = np.array([x[3] for x in known], bool)[words.codes] & opens
+            either = (flags & _OPENS > 0) & opens
             kind[(kind == _NAME) & opens] = _LITERAL
-            closes = np.array([x[4] for x in known], bool)[words.codes]
-            spelled = np.array([x[5] for x in known], bool)[words.codes]
             apart = np.ones(len(kind), bool)
-            apart[1:] = closes[:-1] | (owner[1:] != owner[:-1])
+            apart[1:] = (flags[:-1] & _CLOSES > 0) | (owner[1:] != owner[:-1])
             full = kind != _NOTHING
             if full.sum() < WINDOW:
                 continue
-            first, value, kind, either = _joined(value[full], kind[full], either[full], spelled[full], apart[full])
+            first, value, kind, either = _joined(value[full], kind[full], either[full], flags[full] & _SPELLED > 0, apart[full])
             owner = owner[full][first]
             if len(kind) < WINDOW:
                 continue
