@@ -6,6 +6,8 @@ the keyed split and the models all build on ``comment_line_records``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from tabtext.operators import text as tx
 from tabtext.operators.feed import FEED_LABELS
 from tabtext.operators.relational import add_row_ids
 from tabtext.operators.stats import target_correlations
-from tabtext.session import materialize
+from tabtext.session import materialize, work_dir
 from tabtext.sources import comment_files as src
 from tabtext.sources.tables import read_table
 
@@ -310,10 +312,14 @@ def toxic_tree_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def classify_comment_labels(spark: SparkSession, base: str) -> DataFrame:
-    """End to end: parse, clean, TF-IDF, one split, 12 models, metrics table."""
+    """End to end: parse, clean, TF-IDF, one split, 12 models. The metrics table is
+    written to a new folder under the shared checkpoint folder, and returned from there."""
     from tabtext.plans import comment_models
 
-    return comment_models.classify_labels(comment_line_records(spark, base))
+    metrics = comment_models.classify_labels(comment_line_records(spark, base))
+    folder = work_dir(spark, f"comment_label_metrics/{uuid.uuid4().hex}")
+    metrics.write.parquet(folder)
+    return spark.read.schema(metrics.schema).parquet(folder)
 
 
 def toxic_penalty_search(spark: SparkSession, base: str) -> DataFrame:
