@@ -172,13 +172,11 @@ def test_passages_shared_by_documents(spark):
 
 
 def test_strangers_do_not_hide_a_passage(spark):
-    """Earlier documents hold the passage's smallest shingles for every hash function, each in words of its own."""
-    shared = prose(9, 60)
-    batch = pa.RecordBatch.from_pydict({"doc_id": [0], "text": [shared]})
-    places = {at for b in passages._windows(iter([batch])) for at in b.column("at").to_pylist()}
-    pieces = [" ".join(shared.split()[at : at + passages.SHINGLE]) for at in sorted(places)]
-    strangers = [(i * len(pieces) + k, f"{prose(5000 + 97 * i + k, 48)} {p} {prose(9000 + 97 * i + k, 48)}") for i in range(60) for k, p in enumerate(pieces)]
-    holders = [(10_000 + i, f"{prose(300 + i, 40)} {shared} {prose(400 + i, 40)}") for i in range(6)]
+    """Earlier documents hold each shingle of the passage, in words of their own."""
+    words = prose(9, 60).split()
+    pieces = [" ".join(words[at : at + passages.SHINGLE]) for at in range(60 - passages.SHINGLE + 1)]
+    strangers = [(k, f"{prose(5000 + k, 48)} {pieces[k % len(pieces)]} {prose(15_000 + k, 48)}") for k in range(60 * len(pieces))]
+    holders = [(10_000 + i, " ".join([prose(300 + i, 40), *words, prose(400 + i, 40)])) for i in range(6)]
     found = passages.repeated_passages(documents(spark, [*strangers, *holders]).repartition(7)).collect()
     assert {x for r in found for x in (r.doc_id, r.of_doc_id)} == {i for i, _ in holders}
 
