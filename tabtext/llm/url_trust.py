@@ -17,7 +17,13 @@ from tabtext.session import materialize
 from tabtext.sources.tables import read_table
 
 DAMPING = 0.85
-ROUNDS = 12
+
+#: Rounds between two looks at how far the scores have moved.
+ROUNDS = 4
+
+#: Scores are final once ``ROUNDS`` rounds move less than this in all, of a total of one for
+#: trust and one for distrust. Each round moves at most ``DAMPING`` times what the one before moved.
+SETTLED = 1e-4
 
 #: A host is blocked when distrust is more than this many times its trust.
 TOLERANCE = 1.0
@@ -66,7 +72,7 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Trust and distrust of hosts after ``ROUNDS`` steps.
+    """Trust and distrust of hosts, spread along links until they settle.
 
     ``seeds`` has ``host``, ``kind`` (trust or distrust) and ``weight``; the
     weights of a kind are scaled to add up to one. Returns the same columns.
@@ -78,12 +84,15 @@ def spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
     total = seeds.groupBy("kind").agg(F.sum("weight").alias("total"))
     seeds = materialize(seeds.join(total, "kind").select("kind", "host", (F.col("weight") / F.col("total")).alias("weight")))
     now = seeds
-    for k in range(ROUNDS):
-        moved = now.join(ways, ["kind", "host"]).select("kind", F.col("to").alias("host"), (F.col("weight") * F.col("share") * DAMPING).alias("weight"))
-        now = moved.unionByName(seeds.withColumn("weight", F.col("weight") * (1 - DAMPING))).groupBy("kind", "host").agg(F.sum("weight").alias("weight"))
-        if k % 4 == 3:
-            now = materialize(now)
-    return now
+    while True:
+        before = now
+        for _ in range(ROUNDS):
+            moved = now.join(ways, ["kind", "host"]).select("kind", F.col("to").alias("host"), (F.col("weight") * F.col("share") * DAMPING).alias("weight"))
+            now = moved.unionByName(seeds.withColumn("weight", F.col("weight") * (1 - DAMPING))).groupBy("kind", "host").agg(F.sum("weight").alias("weight"))
+        now = materialize(now)
+        change = now.unionByName(before.withColumn("weight", -F.col("weight"))).groupBy("kind", "host").agg(F.abs(F.sum("weight")).alias("by"))
+        if (change.agg(F.sum("by")).first()[0] or 0.0) < SETTLED:
+            return now
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
@@ -91,7 +100,9 @@ def judge_urls(pages: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
     ``trust`` and ``distrust`` (null where neither reached it).
 
     A null url, or one without ``://``, has an empty host and path; an empty
-    host has no links and is allowed unless a rule fits.
+    host has no links and is allowed unless a rule fits. Repeated rows are judged
+    alike, each in a row of its own, and count as pages of their own for their host. A host with equal
+    trust and distrust is allowed. An empty table gives no rows.
     """
     ruled = with_rule(pages.select("page_id", "url", "html"), rules)
     hosts = ruled.groupBy("host").agg(F.count("*").alias("all"), *[F.count_if(F.col("ruled") == v).alias(v) for v in ("allow", "block")])

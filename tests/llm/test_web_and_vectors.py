@@ -44,6 +44,27 @@ def test_rules_and_link_graph(spark):
     assert (rows[1].host, rows[1].path, rows[7].host, rows[10].path) == ("www.example.com", "/en/a", "", "")
 
 
+def test_trust_settles_at_the_solved_scores(spark):
+    rng = np.random.default_rng(4)
+    pairs = {(i, i + 1) for i in range(29)} | {(int(a), int(b)) for a, b in rng.integers(0, 30, (40, 2)) if a != b}  # a long chain with short cuts
+    links = np.zeros((30, 30))
+    for a, b in pairs:
+        links[a, b] = rng.integers(1, 5)
+    rows = [(f"h{a}", f"h{b}", int(links[a, b])) for a, b in pairs]
+    seeds = [("h0", "trust", 3.0), ("h7", "trust", 1.0), ("h29", "distrust", 5.0)]
+    scores = url_trust.spread(spark.createDataFrame(rows, "host string, to string, n long"), spark.createDataFrame(seeds, "host string, kind string, weight double"))
+    found = {(r.kind, r.host): r.weight for r in scores.collect()}
+    for kind, ways in (("trust", links), ("distrust", links.T)):
+        start = np.zeros(30)
+        for host, of, weight in seeds:
+            start[int(host[1:])] += weight * (of == kind)
+        share = ways / np.maximum(ways.sum(axis=1, keepdims=True), 1)
+        wanted = np.linalg.solve(np.eye(30) - url_trust.DAMPING * share.T, (1 - url_trust.DAMPING) * start / start.sum())
+        assert np.abs(wanted - [found.get((kind, f"h{i}"), 0.0) for i in range(30)]).sum() < 2 * url_trust.SETTLED
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    assert url_trust.judge_urls(pages).count() == 0
+
+
 def test_neighbours_reach_nine_tenths_recall(spark):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(30, 16))
