@@ -2,17 +2,22 @@
 
 Records carry their tokens as arrays and every step up to punctuation is an
 array expression evaluated per row in the JVM. Lemmas need the vocabulary of
-the whole corpus, so they are computed once per distinct token and joined
-back by token; adaptive execution splits hot tokens in that join.
+the whole corpus, so they are computed once per distinct token. Only tokens with a
+noun suffix can have a lemma of their own: these are joined with their lemmas, while all
+others stay in their record's array; adaptive execution splits hot tokens in that join.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabtext.functions.stopwords import ENGLISH_STOP_WORDS
 from tabtext.functions.text import drop_words, sentences, strip_tokens, whitespace_tokens
+from tabtext.session import materialize
 
 # Noun suffix rewrites tried when looking a token up in the lexicon, as
 # (ending, replacement): s to nothing, ses to s, ves to f, xes to x, zes to z,
@@ -22,6 +27,9 @@ NOUN_SUFFIX_RULES = [
     ("ches", "ch"), ("shes", "sh"), ("men", "man"), ("ies", "y"),
 ]
 
+#: Endings that every token a rule applies to has one of: s and men.
+INFLECTED_ENDINGS = [e for e, _ in NOUN_SUFFIX_RULES if not any(e != o and e.endswith(o) for o, _ in NOUN_SUFFIX_RULES)]
+
 
 def explode_positions(df: DataFrame, keys: list[str], array_col: str, value: str, position: str = "position") -> DataFrame:
     """One row per array element with its 1-based position; empty arrays give none."""
@@ -47,6 +55,10 @@ def sentence_rows(records: DataFrame, keys: list[str], text: str = "comment") ->
     return explode_positions(with_s, keys, "_s", "sentence", "sentence_no")
 
 
+def _inflected(token: Column) -> Column:
+    return reduce(or_, [token.endswith(e) for e in INFLECTED_ENDINGS])
+
+
 def _suffix_candidates(token: Column) -> Column:
     n = F.char_length(token)
     cands = [token]
@@ -70,31 +82,30 @@ def lemma_table(vocabulary: DataFrame, lexicon: DataFrame | None = None) -> Data
 
 
 def clean_text(records: DataFrame, keys: list[str], text: str = "comment", stop_words: list[str] | None = None,
-               lexicon: DataFrame | None = None, materialize_tokens: bool = True) -> DataFrame:
+               lexicon: DataFrame | None = None) -> DataFrame:
     """``keys`` plus ``cleaned``: lemmas of the stripped tokens joined by single
-    spaces; '' when no token remains. Every input record gives one row.
-
-    Records are tokenised once into ``(keys, position, token)`` rows; a record
-    without tokens keeps one row with a NULL token, so it survives without a
-    join back to the records. Those rows feed both the vocabulary and the
-    re-assembly, so they are checkpointed (``materialize_tokens``) rather than
-    recomputed from the source for each use."""
-    staged = with_token_stages(records, text, stop_words).select(*keys, "stripped")
-    rows = staged.select(*keys, F.posexplode_outer("stripped").alias("_pos", "token")).select(
-        *keys, (F.col("_pos") + 1).cast("int").alias("position"), "token"
-    )
-    if materialize_tokens:
-        from tabtext.session import materialize
-
-        rows = materialize(rows)
-    lemmas = lemma_table(rows.where(F.col("token").isNotNull()), lexicon)
-    lemma = F.when(F.col("lemma").isNotNull(), F.struct("position", "lemma"))
-    return (
-        rows.join(lemmas, "token", "left")
-        .groupBy(*keys)
-        .agg(F.array_sort(F.collect_list(lemma)).alias("_l"))
-        .select(*keys, F.array_join(F.transform("_l", lambda s: s["lemma"]), " ").alias("cleaned"))
+    spaces; '' when no token remains. Every input record gives one row, also where keys repeat.
+
+    Records are tokenised once and checkpointed, as their tokens feed the
+    vocabulary, the lookup of lemmas and the result. Only tokens with a noun
+    suffix leave their record, and return to it by a row number."""
+    staged = materialize(with_token_stages(records, text, stop_words).select(
+        *keys, "stripped", F.monotonically_increasing_id().alias("_row")))
+    words = staged.select(F.explode("stripped").alias("token"))
+    known = lexicon if lexicon is not None else words.select(F.col("token").alias("word"))
+    lemmas = lemma_table(words.where(_inflected(F.col("token"))), known)
+    found = (
+        staged.select("_row", F.posexplode("stripped").alias("position", "token"))
+        .where(_inflected(F.col("token")))
+        .join(lemmas, "token")
+        .groupBy("_row")
+        .agg(F.collect_list(F.struct("position", "lemma")).alias("_found"))
     )
+    placed = F.transform("stripped", lambda t, i: F.struct(i.alias("position"), t.alias("lemma")))
+    others = F.filter(placed, lambda s: ~_inflected(s["lemma"]))
+    every = F.when(F.col("_found").isNull(), others).otherwise(F.array_sort(F.concat(others, "_found")))
+    return staged.join(found, "_row", "left").select(
+        *keys, F.array_join(F.transform(every, lambda s: s["lemma"]), " ").alias("cleaned"))
 
 
 def word_counts(texts: DataFrame, text: str) -> DataFrame:

@@ -46,6 +46,20 @@ def test_empty_and_stopword_only_records_are_kept(spark):
     assert out == {0: "", 1: "", 2: "", 3: ""}
 
 
+def test_lemmas_return_to_their_places(spark):
+    texts = ["boxes, box women s glasses", "flies glass woman's fly", "", None, "women boxes women"]
+    keyed = spark.createDataFrame([(i % 2 or None, t) for i, t in enumerate(texts * 2)], "k int, comment string")
+    vocabulary = {w for t in texts if t for w in t.replace(",", "").replace("'", "").split()}
+
+    def lemma(word):
+        found = {word[: len(word) - len(e)] + r for e, r in [("", ""), *tx.NOUN_SUFFIX_RULES] if word.endswith(e)} & vocabulary
+        return min(found, key=lambda w: (len(w), w))
+
+    wanted = [" ".join(lemma(w) for w in (t or "").replace(",", "").replace("'", "").split()) for t in texts * 2]
+    rows = tx.clean_text(keyed, ["k"], stop_words=[]).collect()
+    assert sorted((r.k or 0, r.cleaned) for r in rows) == sorted((i % 2, w) for i, w in enumerate(wanted))
+
+
 def test_lemmas_prefer_shortest_candidate_in_lexicon(spark):
     vocab = spark.createDataFrame([(w,) for w in ["boxes", "box", "wolves", "wolf", "flies", "fly", "men", "man",
                                                   "glass", "glasses", "s"]], "token string")
