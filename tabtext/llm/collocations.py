@@ -37,8 +37,10 @@ INSIDE_PERCENT = 100
 #: One in so many places ends a chunk.
 PERIOD = 64
 
-#: Chunks counted at a time inside a task.
-SLICE_CHUNKS = 50_000
+#: Chunks counted at a time inside a task, and the bytes of text parsed or counted at a time.
+#: Every word starts several phrases, so these bound the memory of a task.
+SLICE_CHUNKS = 10_000
+SLICE_TEXT = 2 << 20
 
 #: Parts in which a language's phrases are ranked first, so that no task ranks them all.
 RANK_PARTS = 64
@@ -100,7 +102,7 @@ def _parsed(overlap: int, period: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo: dict = {}
-        for part in slices(batches):
+        for part in slices(batches, "text", SLICE_TEXT):
             words = split_pieces(part.column("text"))
             if not len(words.codes):
                 continue
@@ -118,15 +120,9 @@ def _parsed(overlap: int, period: int):
 
 
 def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    held, rows = [], 0
-    for batch in batches:
-        held.append(batch)
-        rows += batch.num_rows
-        if rows >= SLICE_CHUNKS:
-            yield pa.Table.from_batches(held).combine_chunks()
-            held, rows = [], 0
-    if rows:
-        yield pa.Table.from_batches(held).combine_chunks()
+    for part in slices(batches, "chunk", SLICE_TEXT):
+        for at in range(0, part.num_rows, SLICE_CHUNKS):
+            yield pa.Table.from_batches([part.slice(at, SLICE_CHUNKS)])
 
 
 class _Places:

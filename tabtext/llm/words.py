@@ -28,13 +28,13 @@ class Words(NamedTuple):
     distinct: pa.Array
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches so that each part holds about ``SLICE_BYTES`` of ``column``."""
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int | None = None) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches so that each part holds about ``limit`` bytes of ``column``, by default ``SLICE_BYTES``."""
     for batch in batches:
         if not batch.num_rows:
             continue
         size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
-        part = np.maximum(size - 1, 0) // SLICE_BYTES
+        part = np.maximum(size - 1, 0) // (limit or SLICE_BYTES)
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
         for a, b in zip(cuts, cuts[1:]):
             yield batch.slice(a, b - a)

@@ -72,3 +72,11 @@ def test_every_phrase_starts_in_one_chunk():
         assert sum(a <= i < a + n for a, n in zip(first, starts)) == 1
         if any(a <= i and i + 3 <= b for a, b in zip(words.starts, words.starts[1:])):
             assert sum(a <= i < a + n and i + 3 <= e for a, e, n in zip(first, end, starts)) == 1
+
+
+def test_long_chunks_are_counted_a_few_at_a_time():
+    """Memory depends on the text in a slice, not only on its number of chunks."""
+    batch = pa.record_batch({"chunk": ["word " * 200_000] * 9, "n": list(range(9))})
+    parts = list(collocations._gathered(iter([batch, batch])))
+    assert [n for p in parts for n in p.column("n").to_pylist()] == [*range(9)] * 2
+    assert max(p.num_rows for p in parts) <= 3
