@@ -11,9 +11,10 @@ Windows with equal hashes hold passages that may be alike. Each is paired with
 the first window of its hash, so a passage in many texts costs one row per text
 and not one per pair. This happens within each slice of texts before anything is
 shuffled, so that a passage in every text sends one window per slice to the task of
-its hash. The first window may share no more than the smallest shingle. Windows whose
-surroundings differ from those of the first are therefore grouped again by the
-shingle before and the shingle after, and paired within those groups too.
+its hash. The first window may share no more than the smallest shingle, or that and the
+text on one side of it. A passage around that shingle covers at least one of a few stretches, each
+nearly as long as the shortest passage. Windows are therefore grouped again by every
+stretch in which they differ from the first, and paired within those groups too.
 
 Where windows of enough functions overlap between the same two texts, the
 passages in them are cut out and verified by the Jaccard similarity of their shingles.
@@ -52,21 +53,22 @@ AGREEING = 2
 
 SIMILARITY = 0.8
 
-#: Shingles between the smallest one of a window and those that tell its surroundings. A shared
-#: passage reaches further than this on one side at least.
-ASIDE = 8
+#: Stretches around the smallest shingle of a window, by how many shingles they reach before and after
+#: it. Every passage of ``LEAST`` shingles with that shingle covers at least one of them.
+BEFORE, AFTER = np.array([0, 11, 23, 34]), np.array([34, 23, 11, 0])
 
 
 def cartesian_windows(hashes: np.ndarray, least: int) -> list[tuple[int, int, int]]:
     """Compact windows ``(first, at, last)`` of width ``least`` or more; of equal hashes the first is the smallest."""
-    out, open_ranges = [], [(0, len(hashes))]
+    out, open_ranges = [], [(0, len(hashes))] if len(hashes) >= least else []
     while open_ranges:
         a, b = open_ranges.pop()
-        if b - a < least:
-            continue
         at = a + int(hashes[a:b].argmin())
         out.append((a, at, b - 1))
-        open_ranges += ((a, at), (at + 1, b))
+        if at - a >= least:
+            open_ranges.append((a, at))
+        if b - at > least:
+            open_ranges.append((at + 1, b))
     return out
 
 
@@ -79,14 +81,21 @@ def _shingles(part: pa.RecordBatch, memo: dict) -> Iterator[tuple[int, np.ndarra
         yield int(i), rolling_hash(hashes[words.starts[i] : words.starts[i + 1]], SHINGLE)
 
 
-def _aside(shingles: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """32 bits of the shingle at each place; 0 outside the text."""
-    inside = (at >= 0) & (at < len(shingles))
-    return np.where(inside, shingles[np.where(inside, at, 0)] >> np.uint64(32), 0).astype(np.uint32).view(np.int32)
+def _around(shingles: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """16 bits for each stretch around the smallest shingle, from the shingles at its ends; 0 if it leaves the window."""
+    first, at, last = windows.T[:, :, None]
+    inside = (at - BEFORE >= first) & (at + AFTER <= last)
+    ends = shingles[np.where(inside, at - BEFORE, 0)] * np.uint64(0x9E3779B97F4A7C15) + shingles[np.where(inside, at + AFTER, 0)]
+    return np.where(inside, np.maximum(ends >> np.uint64(48), 1), 0).astype(np.uint16).view(np.int64)[:, 0]
 
 
-#: Windows and, where ``of_id`` is set, pairs: there ``at`` holds how far the places of the two texts lie apart.
-_WINDOW_ROW = "doc_id long, key long, first int, at int, last int, before int, after int, of_id long"
+#: Windows and pairs of them. In pairs, ``at`` holds how far the places of the two texts lie apart. Pairs and
+#: windows handed on need no task of their own, so a new key spreads them; ``of_id`` holds the key of the latter.
+_WINDOW_ROW = "doc_id long, key long, first int, at int, last int, around long, state int, of_id long"
+
+#: States of a row: a window to compare with the first of its key; one that also stands for windows of its
+#: slice that were handed on; a window handed on, to meet others by the stretches left in ``around``; a pair.
+WINDOW, LEADER, HANDED_ON, PAIR = range(4)
 
 
 class Heads(NamedTuple):
@@ -98,11 +107,11 @@ class Heads(NamedTuple):
     high: np.ndarray
     #: The row is paired with the first window of its key.
     paired: np.ndarray
-    #: The row isn't the first of its key, and has other surroundings than the first.
+    #: The stretches in which the row differs from the first of its key; 0 for the first.
     apart: np.ndarray
 
 
-def _heads(doc: np.ndarray, key: np.ndarray, first: np.ndarray, at: np.ndarray, last: np.ndarray, before: np.ndarray, after: np.ndarray) -> Heads:
+def _heads(doc: np.ndarray, key: np.ndarray, first: np.ndarray, at: np.ndarray, last: np.ndarray, around: np.ndarray) -> Heads:
     """Compare windows, sorted by key, with the first of their key."""
     starts = np.concatenate([[True], key[1:] != key[:-1]])
     of = np.maximum.accumulate(np.where(starts, np.arange(len(key)), 0))
@@ -110,15 +119,31 @@ def _heads(doc: np.ndarray, key: np.ndarray, first: np.ndarray, at: np.ndarray,
     # What both windows hold, in places of the one.
     low, high = np.maximum(first, first[of] + shift), np.minimum(last, last[of] + shift)
     paired = ~starts & ((doc != doc[of]) | (shift != 0)) & (high - low + 1 >= LEAST // 2)
-    near = (before == before[of]) & (before != 0) | (after == after[of]) & (after != 0)
-    return Heads(of, shift, low, high, paired, ~starts & ~(near & paired))
+    stretches = np.ascontiguousarray(around).view(np.uint16).reshape(-1, len(BEFORE))
+    apart = np.where(stretches == stretches[of], 0, stretches).astype(np.uint16).view(np.int64)[:, 0]
+    return Heads(of, shift, low, high, paired, apart)
+
+
+def _rows(*parts: tuple) -> pa.RecordBatch:
+    """One batch of window rows from several groups of columns; a state may be one number for all."""
+    columns = [np.concatenate([np.broadcast_to(part[i], len(part[0])) for part in parts]) for i in range(8)]
+    types = [pa.int64(), pa.int64(), *[pa.int32()] * 3, pa.int64(), pa.int32(), pa.int64()]
+    return pa.RecordBatch.from_arrays([pa.array(c.astype(t.to_pandas_dtype(), copy=False)) for c, t in zip(columns, types)], names=_names(_WINDOW_ROW))
+
+
+def _compared(heads: Heads, doc: np.ndarray, key: np.ndarray, first: np.ndarray, at: np.ndarray, last: np.ndarray) -> tuple[tuple, tuple]:
+    """Rows of the windows paired with the first of their key, and of those handed on."""
+    two, on = heads.paired, heads.apart != 0
+    spread = mix(doc.astype(np.int64).view(np.uint64)).view(np.int64) & ~7 | key & 7
+    pairs = (doc[two], spread[two], heads.low[two], heads.shift[two], heads.high[two], 0, PAIR, doc[heads.of[two]])
+    return pairs, (doc[on], spread[on], first[on], at[on], last[on], heads.apart[on], HANDED_ON, key[on])
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Windows of all texts. One with the surroundings of an earlier window in the same slice of texts becomes a pair."""
+    """Windows of all texts; those with the hash of an earlier window in the same slice of texts are compared with it here."""
     memo: dict = {}
     for part in slices(batches):
-        rows, keys, places, sides = [], [], [], []
+        rows, keys, places, stretches = [], [], [], []
         for i, shingles in _shingles(part, memo):
             for f in range(FUNCTIONS):
                 hashes = mix(shingles ^ np.uint64(0x9E3779B97F4A7C15 * (f + 1) & 0xFFFFFFFFFFFFFFFF))
@@ -127,20 +152,18 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 # The function is part of the key.
                 keys.append((hashes[found[:, 1]] & ~np.uint64(7)) | np.uint64(f))
                 places.append(found)
-            met = np.concatenate(places[-FUNCTIONS:])[:, 1]
-            sides.append(np.stack([_aside(shingles, met - ASIDE), _aside(shingles, met + ASIDE)]))
+            stretches.append(_around(shingles, np.concatenate(places[-FUNCTIONS:])))
         if not rows:
             continue
         doc = part.column("doc_id").to_numpy(zero_copy_only=False)[np.concatenate(rows)]
-        key, (first, at, last), (before, after) = np.concatenate(keys).view(np.int64), np.concatenate(places).T, np.concatenate(sides, axis=1)
+        key, (first, at, last), around = np.concatenate(keys).view(np.int64), np.concatenate(places).T, np.concatenate(stretches)
         order = np.lexsort((at, doc, key))
-        doc, key, first, at, last, before, after = (x[order] for x in (doc, key, first, at, last, before, after))
-        heads = _heads(doc, key, first, at, last, before, after)
-        done = heads.paired & ~heads.apart
-        # Pairs need no task of their own any more, so a new key spreads them.
-        key = np.where(done, mix(doc.view(np.uint64)).view(np.int64) & ~7 | key & 7, key)
-        columns = (doc, key, np.where(done, heads.low, first), np.where(done, heads.shift, at), np.where(done, heads.high, last), before, after)
-        yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(doc[heads.of], mask=~done)], names=_names(_WINDOW_ROW))
+        doc, key, first, at, last, around = (x[order] for x in (doc, key, first, at, last, around))
+        heads = _heads(doc, key, first, at, last, around)
+        state = np.full(len(key), WINDOW)
+        state[heads.of[heads.apart != 0]] = LEADER
+        one = heads.of == np.arange(len(key))
+        yield _rows((doc[one], key[one], first[one], at[one], last[one], around[one], state[one], 0), *_compared(heads, doc, key, first, at, last))
 
 
 def _names(row: str) -> list[str]:
@@ -148,28 +171,24 @@ def _names(row: str) -> list[str]:
 
 
 def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pair each window with the first of its key, and hand on those with other surroundings as windows.
-    Rows come sorted by key, and only one first row is kept."""
+    """Compare each window with the first of its key. Rows come sorted by key, and only one first row is kept."""
     head: np.ndarray | None = None
     for batch in batches:
-        ready = batch.column("of_id").is_valid()
-        yield batch.filter(ready)
+        ready = pc.greater_equal(batch.column("state"), HANDED_ON)
+        yield pa.RecordBatch.from_arrays(batch.filter(ready).columns, names=_names(_WINDOW_ROW))
         batch = batch.filter(pc.invert(ready))
         if not batch.num_rows:
             continue
         rows = np.stack([c.to_numpy(zero_copy_only=False).astype(np.int64) for c in batch.columns[:-1]])
         if head is not None:
             rows = np.concatenate([head[:, None], rows], axis=1)
-        heads = _heads(*rows)
-        doc, key, _, _, _, before, after = rows
-        apart = heads.apart
+        *window, around, state = rows
+        heads = _heads(*window, around)
+        # Windows handed on by a slice haven't met the first of their key, so it follows them.
+        led = np.unique(heads.of[state == LEADER])
+        yield _rows(*_compared(heads, *window), (*(x[led] for x in window), around[led], HANDED_ON, window[1][led]))
         head = rows[:, heads.of[-1]].copy()
-        pairs = np.stack([doc, key, heads.low, heads.shift, heads.high, before, after])[:, heads.paired]
-        of = np.concatenate([doc[heads.of][heads.paired], np.zeros(apart.sum(), np.int64)])
-        columns = np.concatenate([pairs, rows[:, apart]], axis=1)
-        types = [pa.int64(), pa.int64(), *[pa.int32()] * 5]
-        yield pa.RecordBatch.from_arrays(
-            [*(pa.array(c, t) for c, t in zip(columns, types)), pa.array(of, mask=np.arange(len(of)) >= pairs.shape[1])], names=_names(_WINDOW_ROW))
+        head[-1] = WINDOW
 
 
 def _paired(windows: DataFrame) -> DataFrame:
@@ -261,11 +280,12 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     windows = texts.mapInArrow(_windows, _WINDOW_ROW)
     met = saved(_paired(windows), folder, "met")
-    # Windows that only share a shingle with the first of their hash meet again by what lies before or after it.
-    sides = F.explode(F.array(*[F.when(F.col(c) != 0, F.xxhash64("key", F.lit(c), c)) for c in ("before", "after")]))
-    again = met.where("of_id is null").withColumn("function", F.col("key").bitwiseAND(7)).withColumn("side", sides).where("side is not null")
-    again = again.withColumn("key", F.shiftleft(F.shiftright("side", 3), 3).bitwiseOR(F.col("function")))
-    met = met.where("of_id is not null").unionByName(_paired(again.select(*met.columns)).where("of_id is not null")).select(
+    # Windows that differ from the first of their hash meet again by the stretches around it.
+    stretches = F.array(*[F.shiftright("around", 16 * i).bitwiseAND(0xFFFF) for i in range(len(BEFORE))])
+    again = met.where(F.col("state") == HANDED_ON).select("*", F.posexplode(stretches).alias("place", "stretch")).where("stretch != 0")
+    again = again.withColumn("key", F.shiftleft(F.shiftright(F.xxhash64("of_id", "place", "stretch"), 3), 3).bitwiseOR(F.col("key").bitwiseAND(7)))
+    again = _paired(again.withColumn("around", F.lit(0).cast("long")).withColumn("state", F.lit(WINDOW)).select(*met.columns))
+    met = met.where(F.col("state") == PAIR).unionByName(again).select(
         "doc_id", "of_id", F.col("key").bitwiseAND(7).alias("function"), "first", "last",
         (F.col("first") - F.col("at")).alias("of_first"), (F.col("last") - F.col("at")).alias("of_last"))
     order = Window.partitionBy("doc_id", "of_id").orderBy("first", "last")

@@ -181,6 +181,18 @@ def test_strangers_do_not_hide_a_passage(spark):
     assert {x for r in found for x in (r.doc_id, r.of_doc_id)} == {i for i, _ in holders}
 
 
+def test_parts_of_a_passage_do_not_hide_it(spark):
+    """For each passage, two earlier documents hold too few of its words, and two later ones hold all."""
+    texts = []
+    for i in range(100):
+        words = prose(700 + i, 60).split()
+        for k, part in enumerate([words[:38], words[22:], words, words]):
+            texts.append((1000 * k + i, " ".join([prose(10_000 * k + 2000 + i, 50), *part, prose(10_000 * k + 7000 + i, 50)])))
+    found = {(r.doc_id, r.of_doc_id) for r in passages.repeated_passages(documents(spark, texts)).collect()}
+    assert found <= {(3000 + i, 2000 + i) for i in range(100)}
+    assert len(found) >= 98
+
+
 def test_nearly_all_changed_copies_are_found(spark):
     texts = []
     for i in range(3000):
