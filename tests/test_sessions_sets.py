@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tabtext.operators.ranking import exact_medians
 from tabtext.operators.relational import merge_last_rows
 from tabtext.operators.sessions import burst_starts
-from tabtext.operators.set_join import similar_sets, similar_with_copies
+from tabtext.operators.set_join import candidates, similar_sets, similar_with_copies
 
 START = dt.datetime(2026, 3, 1, 23, 50)
 
@@ -83,3 +83,18 @@ def test_similar_sets_equal_all_comparisons(spark, threshold):
     led = similar_with_copies(frame.where(F.size("words") > 0), "id", "words", threshold).collect()
     leader = {i: min(j for j, y in sets.items() if y == x) for i, x in sets.items()}
     assert {(r.a, r.b) for r in led} == {(a, b) for a, b in wanted if leader[b] == a or (leader[a] == a and leader[b] == b)}
+
+
+def test_unlike_sets_with_the_same_rare_words_are_not_compared(spark):
+    """Sets of up to 900 words, around the sizes where they get more parts; all share ten words that are rare."""
+    rng, sets = random.Random(8), {}
+    common = [f"c{i}" for i in range(3000)]
+    for i in range(0, 160, 2):
+        base = rng.sample(common, rng.choice([60, 240, 270, 500, 530, 900]))
+        sets[i] = base + [f"r{k}" for k in range(10)]
+        sets[i + 1] = base[: int(len(base) * rng.uniform(0.75, 0.9))] + [f"r{k}" for k in range(10)]
+    wanted = {(a, b): len({*x} & {*y}) / len({*x} | {*y}) for a, x in sets.items() for b, y in sets.items() if a < b}
+    wanted = {pair: s for pair, s in wanted.items() if s >= 0.8}
+    frame = spark.createDataFrame(list(sets.items()), "k long, w array<string>")
+    assert {(r.a, r.b): r.jaccard for r in similar_sets(frame, "k", "w").collect()} == wanted
+    assert {(r.a, r.b) for r in candidates(frame, 0.8).collect()} <= {(i, i + 1) for i in range(0, 160, 2)}
